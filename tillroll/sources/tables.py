@@ -141,3 +141,23 @@ def register_views(tables: dict[str, DataFrame]) -> list[str]:
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     return sorted(tables)
+
+
+def _is_directory(spark: SparkSession, location: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(path).isDirectory()
+
+
+def stream_table(spark: SparkSession, location: str, schema: T.StructType = SALES_SCHEMA, fmt: str = "parquet", **options) -> DataFrame:
+    """Read a stored table as a stream: files already there form the backlog, new files follow.
+
+    A table kept as a single file is streamed from its parent folder with a
+    file-name filter, since the file stream source watches folders.
+    """
+    reader = spark.readStream.format(fmt).schema(schema).options(**{k: str(v) for k, v in options.items()})
+    if _is_directory(spark, location):
+        return reader.load(location)
+    parent, _, name = location.rstrip("/").rpartition("/")
+    return reader.option("pathGlobFilter", name).load(parent)
