@@ -29,63 +29,84 @@ REQUIRED_KEYS = ["vente_id", "produit_id", "quantite", "montant"]
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
-def _json_type(value: Column) -> Column:
-    return F.schema_of_variant(value)
-
-
-def _fits_integer(value: Column) -> Column:
+def _fits_integer(value: Column, kind: Column) -> Column:
     as_long = F.try_variant_get(value, "$", "bigint")
-    return _json_type(value).isin(INTEGER_TYPES) & as_long.between(-(2**31), 2**31 - 1)
+    return kind.isin(INTEGER_TYPES) & as_long.between(-(2**31), 2**31 - 1)
 
 
-def _fits_amount(value: Column) -> Column:
-    kind = _json_type(value)
+def _fits_amount(value: Column, kind: Column) -> Column:
     numeric_text = (kind == "STRING") & F.try_variant_get(value, "$", "string").try_cast("decimal(38,10)").isNotNull()
     return kind.startswith("DECIMAL") | (kind == "DOUBLE") | kind.isin(INTEGER_TYPES) | numeric_text
 
 
-def rejection_reason(payload: Column) -> Column:
-    """Why a message fails the wire schema, or NULL when it is valid.
+def _all(conditions: list[Column]) -> Column:
+    result = conditions[0]
+    for c in conditions[1:]:
+        result = result & c
+    return result
+
+
+def _any(conditions: list[Column]) -> Column:
+    result = conditions[0]
+    for c in conditions[1:]:
+        result = result | c
+    return result
+
+
+def with_rejection_reason(messages: DataFrame) -> DataFrame:
+    """Add ``reason``: why a message fails the wire schema, or NULL when it is valid.
 
     Checks run in order and the first failure is reported: ``bad_encoding``,
     ``not_json``, ``missing_key``, ``bad_type``, ``bad_timestamp``,
-    ``missing_value``.  Unknown extra keys are allowed.
+    ``missing_value``.  Unknown extra keys are allowed.  The payload is parsed
+    once into a variant; each key is extracted once and its JSON type read
+    once, in successive projections.
     """
-    text = wire.payload_text(payload)
-    doc = F.when(wire.is_object_text(text), F.try_parse_json(text))
-    is_object = F.coalesce(_json_type(doc).startswith("OBJECT"), F.lit(False))
-    field = {key: F.variant_get(doc, f"$.{key}", "variant") for key, _ in WIRE_KEYS}
-    present = {key: v.isNotNull() for key, v in field.items()}
-    is_null = {key: F.is_variant_null(v) for key, v in field.items()}
-
-    def typed_ok(key: str) -> Column:
-        if key in INTEGER_KEYS:
-            ok = _fits_integer(field[key])
-        elif key == "montant":
-            ok = _fits_amount(field[key])
+    keys = [key for key, _ in WIRE_KEYS]
+    text = wire.payload_text(F.col("payload"))
+    parsed = messages.withColumn("_utf8", F.is_valid_utf8(F.col("payload").cast("string"))).withColumn(
+        "_doc", F.when(wire.is_object_text(text), F.try_parse_json(text))
+    )
+    extracted = parsed.select(
+        "*",
+        F.coalesce(F.schema_of_variant("_doc").startswith("OBJECT"), F.lit(False)).alias("_object"),
+        *[F.variant_get("_doc", f"$.{k}", "variant").alias(f"_v_{k}") for k in keys],
+    )
+    typed = extracted.select(
+        "*",
+        *[F.schema_of_variant(f"_v_{k}").alias(f"_t_{k}") for k in keys],
+        wire.parse_event_time(F.try_variant_get("_v_timestamp", "$", "string")).alias("_time"),
+    )
+
+    def type_ok(k: str) -> Column:
+        value, kind = F.col(f"_v_{k}"), F.col(f"_t_{k}")
+        if k in INTEGER_KEYS:
+            ok = _fits_integer(value, kind)
+        elif k == "montant":
+            ok = _fits_amount(value, kind)
         else:
-            ok = _json_type(field[key]) == "STRING"
-        return is_null[key] | F.coalesce(ok, F.lit(False))
-
-    missing_key = ~F.reduce(F.array(*present.values()), F.lit(True), lambda acc, x: acc & x)
-    bad_type = ~F.reduce(F.array(*[typed_ok(k) for k, _ in WIRE_KEYS]), F.lit(True), lambda acc, x: acc & x)
-    raw_time = F.try_variant_get(field["timestamp"], "$", "string")
-    bad_timestamp = is_null["timestamp"] | wire.parse_event_time(raw_time).isNull()
-    missing_value = F.reduce(F.array(*[is_null[k] for k in REQUIRED_KEYS]), F.lit(False), lambda acc, x: acc | x)
-    return (
-        F.when(~F.is_valid_utf8(payload.cast("string")), F.lit("bad_encoding"))
-        .when(~is_object, F.lit("not_json"))
+            ok = kind == "STRING"
+        return (kind == "VOID") | F.coalesce(ok, F.lit(False))
+
+    missing_key = ~_all([F.col(f"_v_{k}").isNotNull() for k in keys])
+    bad_type = ~_all([type_ok(k) for k in keys])
+    bad_timestamp = (F.col("_t_timestamp") == "VOID") | F.col("_time").isNull()
+    missing_value = _any([F.col(f"_t_{k}") == "VOID" for k in REQUIRED_KEYS])
+    reason = (
+        F.when(~F.col("_utf8"), F.lit("bad_encoding"))
+        .when(~F.col("_object"), F.lit("not_json"))
         .when(missing_key, F.lit("missing_key"))
         .when(bad_type, F.lit("bad_type"))
         .when(bad_timestamp, F.lit("bad_timestamp"))
         .when(missing_value, F.lit("missing_value"))
     )
+    return typed.select(*messages.columns, reason.alias("reason"))
 
 
 def validate_messages(messages: DataFrame) -> DataFrame:
     """Every message with ``is_valid`` and, for rejects, the first ``reason`` that applies."""
-    reason = rejection_reason(F.col("payload"))
-    return messages.select("msg_partition", "msg_offset", "payload", reason.alias("reason")).select(
+    checked = with_rejection_reason(messages.select("msg_partition", "msg_offset", "payload"))
+    return checked.select(
         "msg_partition", "msg_offset", F.col("reason").isNull().alias("is_valid"), "reason", "payload"
     )
 

@@ -80,13 +80,13 @@ def file_numbers(sales: DataFrame, target_rows: int) -> DataFrame:
         .withColumn("_part", F.shiftright("_id", 33))
         .withColumn("_local", F.col("_id").bitwiseAND(F.lit(mask)))
     )
-    runs = indexed.groupBy("sale_date", "_part").agg(
+    runs = indexed.groupBy(F.col("sale_date").alias("_day"), F.col("_part").alias("_run_part")).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first")
     )
-    before = Window.partitionBy("sale_date").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("_day").orderBy("_run_part").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    joined = indexed.join(runs, indexed["sale_date"].eqNullSafe(runs["sale_date"]) & (indexed["_part"] == runs["_part"]))
-    position = F.col("_start") + F.col("_local") - F.col("_first")
-    return joined.select(
-        *[indexed[c] for c in sales.columns], F.floor(position / F.lit(target_rows)).alias("file_no")
+    joined = indexed.join(
+        runs, F.col("sale_date").eqNullSafe(F.col("_day")) & (F.col("_part") == F.col("_run_part"))
     )
+    position = F.col("_start") + F.col("_local") - F.col("_first")
+    return joined.select(*sales.columns, F.floor(position / F.lit(target_rows)).alias("file_no"))

@@ -142,14 +142,18 @@ def export_csv(spark: SparkSession, sales: DataFrame, out_path: str, n: int = 10
 
 
 def validate_and_route(
-    spark: SparkSession, messages: DataFrame, sales_path: str, quarantine_path: str
+    spark: SparkSession, messages: DataFrame, sales_path: str, quarantine_path: str, verdict_path: str
 ) -> DataFrame:
     """Check every message; append valid ones as sales rows and quarantine the rest.
 
-    The quarantine keeps the raw payload and the reason, so rejected messages
-    can be inspected and replayed.  Returns the verdict per message.
+    The verdicts are written once to ``verdict_path`` and both routes read
+    them from there, so each payload is checked once and the lineage is cut
+    before the two writes.  The quarantine keeps the raw payload and the
+    reason, so rejected messages can be inspected and replayed.  Returns the
+    verdict per message.
     """
-    verdict = message_ops.validate_messages(messages)
+    message_ops.validate_messages(messages).write.mode("errorifexists").parquet(verdict_path)
+    verdict = spark.read.parquet(verdict_path)
     valid = verdict.where("is_valid").select("payload")
     message_ops.decode_messages(valid).write.mode("append").partitionBy("sale_date").parquet(sales_path)
     verdict.where(~F.col("is_valid")).select("msg_partition", "msg_offset", "reason", "payload").write.mode(

@@ -138,3 +138,23 @@ def stream_summaries(spark: SparkSession, folder: str) -> DataFrame:
     query = start_summaries(_sales_stream(spark, folder), sales_table, f"{run}/customer_day", f"{run}/checkpoint")
     query.awaitTermination()
     return read_customer_days(spark, f"{run}/customer_day")
+
+
+# ---- the same final results in SQL ----------------------------------------
+
+STREAM_HOURLY_REVENUE_SQL = """
+SELECT to_timestamp(floor(epoch_us(event_time) / 3600000000) * 3600) AS window_start,
+       to_timestamp(floor(epoch_us(event_time) / 3600000000) * 3600 + 3600) AS window_end,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS revenue
+FROM sale_records WHERE event_time IS NOT NULL GROUP BY 1, 2
+"""
+
+STREAM_COUNTRY_REVENUE_SQL = """
+SELECT country, CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS revenue, count(*) AS transactions
+FROM sale_records WHERE country IS NOT NULL GROUP BY country
+"""
+
+STREAM_PRODUCT_REVENUE_SQL = """
+SELECT product_name, CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS revenue, count(amount) AS transactions
+FROM sale_records WHERE product_name IS NOT NULL GROUP BY product_name
+"""

@@ -161,3 +161,23 @@ def stream_table(spark: SparkSession, location: str, schema: T.StructType = SALE
         return reader.load(location)
     parent, _, name = location.rstrip("/").rpartition("/")
     return reader.option("pathGlobFilter", name).load(parent)
+
+
+def table_counts(spark: SparkSession, locations: dict[str, str], fmt: str = "parquet") -> DataFrame:
+    """Row count of each named table; missing tables are marked ``present = false``.
+
+    The counts of all present tables run as one job (a union of single-row
+    aggregates); only the existence checks touch storage metadata.
+    """
+    schema = "table_name string, present boolean, row_count bigint"
+    parts = []
+    for name, path in locations.items():
+        if table_exists(spark, path, fmt):
+            counted = spark.read.format(fmt).load(path).agg(F.count(F.lit(1)).alias("row_count"))
+            parts.append(counted.select(F.lit(name).alias("table_name"), F.lit(True).alias("present"), "row_count"))
+        else:
+            parts.append(spark.createDataFrame([(name, False, None)], schema))
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result

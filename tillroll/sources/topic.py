@@ -59,22 +59,26 @@ def read_topic_stream(
     return reader.load(location)
 
 
-def land_messages(messages: DataFrame, folder: str, records_per_file: int = 1_000_000, files: int | None = None) -> None:
-    """Append topic records to a landing folder as segment files.
-
-    Records are range-partitioned on (partition, offset) and written in offset
-    order with at most ``records_per_file`` per file, so a segment never holds
-    more than that many records of one topic partition and consecutive
-    offsets stay together.  ``files`` sets the number of writer tasks (by
-    default Spark's shuffle parallelism).
+def land_messages(
+    messages: DataFrame, folder: str, records_per_file: int = 1_000_000, files: int | None = None
+) -> None:
+    """Append topic records to a landing folder as segment files, in arrival order.
+
+    Records are range-partitioned on arrival order (arrival time, then
+    partition and offset) and written with at most ``records_per_file`` per
+    file, so a segment never holds more than that many records of one topic
+    partition.  ``files`` sets the number of writer tasks (by default Spark's
+    shuffle parallelism); with one writer the segment files are also created
+    in arrival order, which the file stream source follows.
     """
+    order = ["arrived_at", "msg_partition", "msg_offset"]
     ordered = messages.select(*MESSAGE_SCHEMA.fieldNames())
     if files is None:
-        ordered = ordered.repartitionByRange("msg_partition", "msg_offset")
+        ordered = ordered.repartitionByRange(*order)
     else:
-        ordered = ordered.repartitionByRange(files, "msg_partition", "msg_offset")
+        ordered = ordered.repartitionByRange(files, *order)
     (
-        ordered.sortWithinPartitions("msg_partition", "msg_offset")
+        ordered.sortWithinPartitions(*order)
         .write.mode("append")
         .option("maxRecordsPerFile", str(records_per_file))
         .parquet(folder)
