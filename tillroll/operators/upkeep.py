@@ -16,12 +16,14 @@ def dedup_sales(sales: DataFrame) -> DataFrame:
     Rows missing either key are kept, every copy.  The survivor is picked by
     an aggregate (``min_by`` on ``ingested_at``), which Spark combines
     partially in every task, so even a key with very many copies is reduced
-    before the shuffle.
+    before the shuffle.  Copies ingested at the same moment are told apart by
+    their remaining columns (NULL first), so the choice is repeatable.
     """
     keyed = sales.where(F.col("sale_id").isNotNull() & F.col("event_time").isNotNull())
     unkeyed = sales.where(F.col("sale_id").isNull() | F.col("event_time").isNull())
+    rest = [c for c in SALES_COLUMNS if c not in ("sale_id", "event_time", "ingested_at")]
     first = keyed.groupBy("sale_id", "event_time").agg(
-        F.min_by(F.struct(*SALES_COLUMNS), F.col("ingested_at")).alias("row")
+        F.min_by(F.struct(*SALES_COLUMNS), F.struct("ingested_at", *rest)).alias("row")
     )
     return first.select("row.*").unionByName(unkeyed.select(*SALES_COLUMNS))
 

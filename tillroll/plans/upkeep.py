@@ -148,7 +148,10 @@ def amount_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 DEDUP_SALES_SQL = """
 SELECT sale_id, customer_id, product_id, event_time, quantity, amount, customer_name, product_name,
        category, country, segment, ingested_at, sale_date
-FROM (SELECT *, row_number() OVER (PARTITION BY sale_id, event_time ORDER BY ingested_at) AS copy
+FROM (SELECT *, row_number() OVER (PARTITION BY sale_id, event_time ORDER BY ingested_at,
+             customer_id NULLS FIRST, product_id NULLS FIRST, quantity NULLS FIRST, amount NULLS FIRST,
+             customer_name NULLS FIRST, product_name NULLS FIRST, category NULLS FIRST, country NULLS FIRST,
+             segment NULLS FIRST, sale_date NULLS FIRST) AS copy
       FROM sale_records WHERE sale_id IS NOT NULL AND event_time IS NOT NULL)
 WHERE copy = 1
 UNION ALL

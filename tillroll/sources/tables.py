@@ -129,11 +129,28 @@ def export_csv(sales: DataFrame, path: str, n: int = 10_000) -> None:
     chosen.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+# The CSV reader compares a field with ``nullValue`` after unquoting, so a
+# quoted empty string is read as this private-use marker first and mapped back
+# to an empty string.
+EMPTY_MARKER = "\ue000"
+
+
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType = SALES_SCHEMA) -> DataFrame:
-    """Read an export written by :func:`export_csv` back with the sales schema."""
+    """Read an export written by :func:`export_csv` back with the sales schema.
+
+    Unquoted empty fields are NULL; quoted empty fields are empty strings.
+    """
     options = dict(CSV_OPTIONS)
-    options["emptyValue"] = ""
-    return spark.read.schema(schema).options(**options).csv(path)
+    options["emptyValue"] = EMPTY_MARKER
+    df = spark.read.schema(schema).options(**options).csv(path)
+    return df.select(
+        *[
+            F.when(F.col(f.name) == EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def register_views(tables: dict[str, DataFrame]) -> list[str]:
