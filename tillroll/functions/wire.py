@@ -48,6 +48,8 @@ def parse_event_time(raw: Column) -> Column:
 
     Anything that is not ISO-8601 as described by :data:`TIMESTAMP_TEXT`, or
     that names an impossible date or time, gives NULL instead of an error.
+    ``raw`` is read several times, so pass a plain column reference rather
+    than an expression to be recomputed.
     """
     date = F.regexp_extract(raw, TIMESTAMP_TEXT, 1)
     time = F.regexp_extract(raw, TIMESTAMP_TEXT, 2)

@@ -63,10 +63,12 @@ def with_rejection_reason(messages: DataFrame) -> DataFrame:
     once, in successive projections.
     """
     keys = [key for key, _ in WIRE_KEYS]
-    text = wire.payload_text(F.col("payload"))
-    parsed = messages.withColumn("_utf8", F.is_valid_utf8(F.col("payload").cast("string"))).withColumn(
-        "_doc", F.when(wire.is_object_text(text), F.try_parse_json(text))
+    texts = messages.select(
+        "*",
+        F.is_valid_utf8(F.col("payload").cast("string")).alias("_utf8"),
+        wire.payload_text(F.col("payload")).alias("_text"),
     )
+    parsed = texts.withColumn("_doc", F.when(wire.is_object_text(F.col("_text")), F.try_parse_json(F.col("_text"))))
     extracted = parsed.select(
         "*",
         F.coalesce(F.schema_of_variant("_doc").startswith("OBJECT"), F.lit(False)).alias("_object"),
@@ -75,8 +77,8 @@ def with_rejection_reason(messages: DataFrame) -> DataFrame:
     typed = extracted.select(
         "*",
         *[F.schema_of_variant(f"_v_{k}").alias(f"_t_{k}") for k in keys],
-        wire.parse_event_time(F.try_variant_get("_v_timestamp", "$", "string")).alias("_time"),
-    )
+        F.try_variant_get("_v_timestamp", "$", "string").alias("_ts_text"),
+    ).withColumn("_time", wire.parse_event_time(F.col("_ts_text")))
 
     def type_ok(k: str) -> Column:
         value, kind = F.col(f"_v_{k}"), F.col(f"_t_{k}")
@@ -132,12 +134,16 @@ def late_messages(
     bucket from a window partitioned by bucket.
     """
     bucket_micros = bucket_minutes * 60_000_000
-    decoded = messages.select(
+    parsed = messages.select(
+        "msg_partition", "msg_offset", "arrived_at", wire.record_column(F.col("payload"))["timestamp"].alias("_raw")
+    )
+    decoded = parsed.select(
         "msg_partition",
         "msg_offset",
         "arrived_at",
-        wire.parse_event_time(wire.record_column(F.col("payload"))["timestamp"]).alias("event_time"),
-    ).withColumn("bucket", F.floor(F.unix_micros("arrived_at") / F.lit(bucket_micros)))
+        wire.parse_event_time(F.col("_raw")).alias("event_time"),
+        F.floor(F.unix_micros("arrived_at") / F.lit(bucket_micros)).alias("bucket"),
+    )
     per_bucket = decoded.groupBy("bucket").agg(F.max("event_time").alias("bucket_max"))
     before_bucket = per_bucket.select(
         "bucket",
