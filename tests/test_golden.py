@@ -92,3 +92,23 @@ def test_hourly_revenue_fills_gaps(sales):
 def test_kpis_on_empty_table(spark, sales):
     r = reports.kpis(sales.limit(0)).first()
     assert (r.total_records, r.customers, r.products, r.revenue, r.mean_amount) == (0, 0, 0, D("0.00"), 0.0)
+
+
+
+def test_rounded_mean_is_exact_for_huge_groups(spark):
+    from pyspark.sql import functions as F
+
+    from tillroll.functions.money import rounded_mean
+
+    # Sums and counts of very large groups whose mean in cents sits just below,
+    # at, or just above a half cent.
+    cases = []
+    for n in (2_000_000_001, 3_000_000_000, 7):
+        for mean_half_cents in (2_469_099, 2_469_100, 2_469_101):
+            total_cents = (mean_half_cents * n) // 2 + (1 if mean_half_cents % 2 else -1)
+            cases.append((D(total_cents) / 100, n))
+    df = spark.createDataFrame(cases, "total decimal(28,2), n bigint")
+    got = [r.m for r in df.select(rounded_mean(F.col("total"), F.col("n")).alias("m")).collect()]
+    for (total, n), mean in zip(cases, got):
+        cents = int(total * 100)
+        assert mean == D((2 * cents + n) // (2 * n)) / 100, (total, n, mean)

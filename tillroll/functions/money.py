@@ -21,7 +21,12 @@ def rounded_mean(total: Column, n: Column) -> Column:
     """
     cents = (F.abs(total) * 100).cast("decimal(38,0)")
     n_dec = n.cast("decimal(38,0)")
-    quotient = F.floor((cents * 2 + n_dec) / (n_dec * 2))
+    numerator = cents * 2 + n_dec
+    denominator = n_dec * 2
+    # Integer division done exactly: subtracting the remainder first leaves a
+    # multiple of the denominator, so the decimal quotient needs no rounding
+    # however many amounts the group holds.
+    quotient = (numerator - F.pmod(numerator, denominator)) / denominator
     value = F.signum(total).cast("decimal(38,0)") * quotient / 100
     return F.when(n > 0, value.cast(MONEY))
 
