@@ -121,19 +121,17 @@ def encode_sales(sales: DataFrame) -> DataFrame:
     return sales.select(wire.encode_json(values).alias("payload"))
 
 
-def late_messages(
-    messages: DataFrame, delay_minutes: int = 10, bucket_minutes: int = 1
-) -> DataFrame:
+def late_messages(messages: DataFrame, delay_minutes: int = 10) -> DataFrame:
     """Records whose event time is more than ``delay_minutes`` behind the newest seen before them.
 
     Arrival order is (arrived_at, msg_partition, msg_offset).  The running
-    maximum is computed without one global ordered pass: records are grouped
-    into arrival buckets of ``bucket_minutes``; the maximum of all earlier
-    buckets comes from a small per-bucket table (one row per bucket, bounded by
-    the time span, not by the data volume), and the maximum earlier in the same
-    bucket from a window partitioned by bucket.
+    maximum of event time is computed in three levels instead of one global
+    ordered pass: per arrival day (a prefix over one row per day), per arrival
+    second within its day (a prefix over one row per second, partitioned by
+    day), and per record within its second (a window partitioned by second).
+    No window ever spans more than one day of seconds or one second of
+    records, whatever the data volume.
     """
-    bucket_micros = bucket_minutes * 60_000_000
     parsed = messages.select(
         "msg_partition", "msg_offset", "arrived_at", wire.record_column(F.col("payload"))["timestamp"].alias("_raw")
     )
@@ -142,21 +140,27 @@ def late_messages(
         "msg_offset",
         "arrived_at",
         wire.parse_event_time(F.col("_raw")).alias("event_time"),
-        F.floor(F.unix_micros("arrived_at") / F.lit(bucket_micros)).alias("bucket"),
+        F.floor(F.unix_micros("arrived_at") / F.lit(1_000_000)).alias("second"),
+    ).withColumn("day", F.floor(F.col("second") / F.lit(86_400)))
+
+    per_second = decoded.groupBy("day", "second").agg(F.max("event_time").alias("second_max"))
+    per_day = per_second.groupBy("day").agg(F.max("second_max").alias("day_max"))
+    before_day = per_day.select(
+        "day",
+        F.max("day_max").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)).alias("prior_days"),
     )
-    per_bucket = decoded.groupBy("bucket").agg(F.max("event_time").alias("bucket_max"))
-    before_bucket = per_bucket.select(
-        "bucket",
-        F.max("bucket_max").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("prior_max"),
+    earlier_seconds = Window.partitionBy("day").orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
+    before_second = (
+        per_second.withColumn("prior_seconds", F.max("second_max").over(earlier_seconds))
+        .join(before_day, "day")
+        .select("second", F.greatest("prior_days", "prior_seconds").alias("prior_max"))
     )
-    in_bucket = Window.partitionBy("bucket").orderBy("arrived_at", "msg_partition", "msg_offset").rowsBetween(
+    earlier_in_second = Window.partitionBy("second").orderBy("arrived_at", "msg_partition", "msg_offset").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    seen = decoded.withColumn("earlier_in_bucket", F.max("event_time").over(in_bucket)).join(before_bucket, "bucket")
-    max_seen = F.greatest("prior_max", "earlier_in_bucket")
-    return seen.select(
-        "msg_partition", "msg_offset", "event_time", max_seen.alias("max_seen")
-    ).where(
+    seen = decoded.withColumn("earlier", F.max("event_time").over(earlier_in_second)).join(before_second, "second")
+    max_seen = F.greatest("prior_max", "earlier")
+    return seen.select("msg_partition", "msg_offset", "event_time", max_seen.alias("max_seen")).where(
         F.col("event_time").isNotNull()
         & F.col("max_seen").isNotNull()
         & (F.col("event_time") < F.col("max_seen") - F.expr(f"INTERVAL {int(delay_minutes)} MINUTES"))
