@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tillroll.operators import reports, summaries
+from tillroll.operators import reports
 from tillroll.plans import reports as report_jobs
 from tillroll.session import run_folder
 from tillroll.sources import tables

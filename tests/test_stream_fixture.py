@@ -8,7 +8,6 @@ import json
 import time
 
 import pytest
-from pyspark.sql import functions as F
 
 from tillroll.operators.messages import decode_messages
 from tillroll.schema import MESSAGE_SCHEMA

@@ -28,6 +28,14 @@ def test_stream_ingest_equals_batch_decode(spark, folder):
     assert _wire_rows(streams.stream_ingest(spark, folder)) == _wire_rows(_batch_decode(spark, folder))
 
 
+def test_batch_backfill_equals_stream(spark, folder):
+    from tillroll.plans import upkeep
+
+    backfill = upkeep.batch_ingest(spark, folder)
+    assert _wire_rows(backfill) == _wire_rows(_batch_decode(spark, folder))
+    assert backfill.select("ingested_at").distinct().count() == 1
+
+
 def test_restart_neither_loses_nor_doubles(spark, folder):
     resumed = streams.stream_resume(spark, folder, records_per_file=100)
     assert _wire_rows(resumed) == _wire_rows(_batch_decode(spark, folder))

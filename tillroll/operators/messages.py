@@ -14,7 +14,8 @@ def decode_messages(messages: DataFrame, ingested_at: Column | None = None, keep
 
     Lossless: every record gives one row, undecodable ones a row of NULL wire
     fields.  ``ingested_at`` defaults to the write time, which Spark holds
-    constant within one batch or micro-batch.  ``keep`` names message columns to carry along in front of the sales columns.
+    constant within one batch or micro-batch.  ``keep`` names message columns
+    to carry along in front of the sales columns.
     """
     stamp = F.current_timestamp() if ingested_at is None else ingested_at
     parsed = messages.select(*keep, wire.record_column(F.col("payload")).alias("_rec"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import enrich as enrich_ops
 from tillroll.operators import messages as message_ops
 from tillroll.operators import summaries, upkeep
-from tillroll.schema import CUSTOMER_DAY_COLUMNS, CUSTOMER_DAY_SCHEMA, SALES_COLUMNS, SALES_SCHEMA
+from tillroll.schema import CUSTOMER_DAY_COLUMNS, CUSTOMER_DAY_SCHEMA, SALES_SCHEMA
 from tillroll.sources import tables, topic
 
 

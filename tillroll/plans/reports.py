@@ -9,7 +9,6 @@ in DuckDB and compares.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.operators import reports, summaries, timeline
 from tillroll.sources.tables import load_sales

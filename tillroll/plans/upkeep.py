@@ -133,6 +133,15 @@ def validate_messages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def batch_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode every stored topic record in one batch, as the ingest stream would (backfill).
+
+    All rows share one ``ingested_at``: the time of this run.
+    """
+    stamp = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
+    return messages.decode_messages(tables.load(spark, folder, "sale_messages"), ingested_at=stamp)
+
+
 def late_messages(spark: SparkSession, folder: str, delay_minutes: int = 10) -> DataFrame:
     """Topic records arriving more than the lateness bound behind the newest event seen."""
     return messages.late_messages(tables.load(spark, folder, "sale_messages"), delay_minutes)
