@@ -12,9 +12,14 @@ from pyspark.sql import functions as F
 HOUR_MICROS = 3_600_000_000
 
 
+def floor_micros(micros: Column, unit: int) -> Column:
+    """Round epoch microseconds down to a multiple of ``unit``, in exact integer arithmetic."""
+    return micros - F.pmod(micros, F.lit(unit))
+
+
 def utc_hour(ts: Column) -> Column:
     """The instant truncated to the start of its UTC hour."""
-    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(HOUR_MICROS)) * F.lit(HOUR_MICROS))
+    return F.timestamp_micros(floor_micros(F.unix_micros(ts), HOUR_MICROS))
 
 
 def hour_range(lo: Column, hi: Column) -> Column:

@@ -98,9 +98,8 @@ def record_fields(rec: Column) -> list[Column]:
 def utc_wall_clock(ts: Column) -> Column:
     """An instant as its UTC wall-clock time (``timestamp_ntz``), whatever the session zone."""
     micros = F.unix_micros(ts)
-    days = F.floor(micros / F.lit(DAY_MICROS))
-    of_day = micros - days * F.lit(DAY_MICROS)
-    day = F.date_from_unix_date(days.cast("int"))
+    of_day = F.pmod(micros, F.lit(DAY_MICROS))
+    day = F.date_from_unix_date(((micros - of_day) / F.lit(DAY_MICROS)).cast("int"))
     seconds = (of_day % F.lit(60_000_000)).cast("decimal(16,0)") / F.lit(1_000_000)
     return F.make_timestamp_ntz(
         F.year(day),

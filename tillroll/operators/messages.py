@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import wire
+from tillroll.functions.timeutil import floor_micros
 from tillroll.schema import SALES_COLUMNS, WIRE_KEYS
 
 
@@ -141,8 +142,8 @@ def late_messages(messages: DataFrame, delay_minutes: int = 10) -> DataFrame:
         "msg_offset",
         "arrived_at",
         wire.parse_event_time(F.col("_raw")).alias("event_time"),
-        F.floor(F.unix_micros("arrived_at") / F.lit(1_000_000)).alias("second"),
-    ).withColumn("day", F.floor(F.col("second") / F.lit(86_400)))
+        floor_micros(F.unix_micros("arrived_at"), 1_000_000).alias("second"),
+    ).withColumn("day", floor_micros(F.col("second"), 86_400_000_000))
 
     per_second = decoded.groupBy("day", "second").agg(F.max("event_time").alias("second_max"))
     per_day = per_second.groupBy("day").agg(F.max("second_max").alias("day_max"))
