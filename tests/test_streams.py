@@ -73,3 +73,24 @@ def test_late_data_counts_do_not_exceed_lossless(spark, folder):
     closed = streams.stream_late_data(spark, folder)
     assert closed.count() > 0
     assert closed.where("sales <= 0").count() == 0
+
+
+def test_stream_summaries_follow_appends(spark, data_dir):
+    """Sales appended while the summary stream runs are folded into the touched days."""
+    from tillroll.operators import summaries
+    from tillroll.plans.jobs import read_customer_days
+    from tillroll.schema import SALES_SCHEMA
+    from tillroll.session import run_folder
+    from tillroll.streaming.summaries import start_summaries
+
+    source = tables.load_sales(spark, os.path.join(data_dir, "sf0.001"))
+    run = run_folder(spark, "test-summaries-appends")
+    first, second = source.randomSplit([0.5, 0.5], seed=7)
+    first.write.parquet(f"{run}/sales")
+    stream = spark.readStream.schema(SALES_SCHEMA).parquet(f"{run}/sales")
+    start_summaries(stream, f"{run}/sales", f"{run}/days", f"{run}/ck").awaitTermination()
+    second.write.mode("append").parquet(f"{run}/sales")
+    start_summaries(stream, f"{run}/sales", f"{run}/days", f"{run}/ck").awaitTermination()
+    got = Counter(tuple(r) for r in read_customer_days(spark, f"{run}/days").collect())
+    want = Counter(tuple(r) for r in summaries.customer_day_summary(spark.read.parquet(f"{run}/sales")).collect())
+    assert got == want

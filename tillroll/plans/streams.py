@@ -134,8 +134,8 @@ def stream_kpis(spark: SparkSession, folder: str) -> DataFrame:
 def stream_summaries(spark: SparkSession, folder: str) -> DataFrame:
     """Customer-day table kept current from the sales stream, touched days recomputed."""
     run = run_folder(spark, "stream-summaries")
-    sales_table = tables.load_sales(spark, folder)
-    query = start_summaries(_sales_stream(spark, folder), sales_table, f"{run}/customer_day", f"{run}/checkpoint")
+    location = tables.table_location(folder, "sale_records")
+    query = start_summaries(_sales_stream(spark, folder), location, f"{run}/customer_day", f"{run}/checkpoint")
     query.awaitTermination()
     return read_customer_days(spark, f"{run}/customer_day")
 
