@@ -29,6 +29,7 @@ CASES = [
     (reports.top_products, reports.TOP_PRODUCTS_SQL),
     (reports.top_products_by_units, reports.TOP_PRODUCTS_BY_UNITS_SQL),
     (reports.category_revenue, reports.CATEGORY_REVENUE_SQL),
+    (reports.latest_sales, reports.LATEST_SALES_SQL),
     (reports.day_filter, reports.DAY_FILTER_SQL),
     (reports.hourly_revenue, reports.HOURLY_REVENUE_SQL),
     (reports.country_hourly_revenue, reports.COUNTRY_HOURLY_REVENUE_SQL),

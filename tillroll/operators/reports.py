@@ -209,8 +209,14 @@ def category_revenue(sales: DataFrame) -> DataFrame:
 
 
 def latest_sales(sales: DataFrame, k: int = 10) -> DataFrame:
-    """The k most recent sales by event time, then by sale id."""
-    order = [F.col("event_time").desc_nulls_last(), F.col("sale_id").desc_nulls_last()]
+    """The k most recent sales by event time, then by sale id.
+
+    Copies of one sale that differ in another column are ordered by those
+    columns too, so the report is repeatable.
+    """
+    order = [F.col("event_time").desc_nulls_last(), F.col("sale_id").desc_nulls_last()] + [
+        F.col(c).asc_nulls_last() for c in ("customer_name", "product_name", "quantity", "amount", "country")
+    ]
     chosen = sales.select("sale_id", "event_time", "customer_name", "product_name", "quantity", "amount", "country")
     return ranked(chosen, order, k)
 

@@ -341,6 +341,14 @@ FROM (SELECT product_name, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units
 ORDER BY rank LIMIT 10
 """
 
+LATEST_SALES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY event_time DESC NULLS LAST, sale_id DESC NULLS LAST,
+              customer_name NULLS LAST, product_name NULLS LAST, quantity NULLS LAST, amount NULLS LAST,
+              country NULLS LAST) AS INTEGER) AS rank,
+       sale_id, event_time, customer_name, product_name, quantity, amount, country
+FROM sale_records ORDER BY rank LIMIT 10
+"""
+
 CATEGORY_REVENUE_SQL = """
 SELECT category, count(*) AS transactions, CAST(sum(amount) AS DECIMAL(28,2)) AS revenue
 FROM sale_records GROUP BY category
