@@ -124,3 +124,16 @@ def test_sales_as_of_is_monotone(spark, folder):
     late = upkeep.sales_as_of(spark, folder, "2026-11-01T00:00:00Z")
     assert early.subtract(late).count() == 0
     assert early.count() < late.count()
+
+
+def test_summary_refresh_is_consistent_and_repeatable(spark, folder):
+    sales = tables.load_sales(spark, folder)
+    paths = [run_folder(spark, f"test-refresh-{n}") for n in ("day", "country", "segment")]
+    first = jobs.refresh_summaries(spark, sales, *paths)
+    assert first.select("processed_at").distinct().count() == 1
+    spend = first.agg(F.sum("spend")).first()[0]
+    for path in paths[1:]:
+        assert spark.read.parquet(path).agg(F.sum("revenue")).first()[0] == spend
+    rows = _multiset(first.drop("processed_at"))
+    again = jobs.refresh_summaries(spark, sales, *paths)
+    assert _multiset(again.drop("processed_at")) == rows
