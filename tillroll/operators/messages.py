@@ -128,11 +128,13 @@ def late_messages(messages: DataFrame, delay_minutes: int = 10) -> DataFrame:
 
     Arrival order is (arrived_at, msg_partition, msg_offset).  The running
     maximum of event time is computed in three levels instead of one global
-    ordered pass: per arrival day (a prefix over one row per day), per arrival
-    second within its day (a prefix over one row per second, partitioned by
-    day), and per record within its second (a window partitioned by second).
-    No window ever spans more than one day of seconds or one second of
-    records, whatever the data volume.
+    ordered pass: per record within its arrival second (a window partitioned
+    by second), per second within its day (a prefix over one row per second,
+    partitioned by day), and per day (a prefix over one row per day).  No
+    window spans more than one day of seconds or one second of records,
+    whatever the data volume.  The per-second maxima are aggregated from the
+    same shuffle by second that feeds the record window, so each payload is
+    parsed once.
     """
     parsed = messages.select(
         "msg_partition", "msg_offset", "arrived_at", wire.record_column(F.col("payload"))["timestamp"].alias("_raw")
@@ -143,9 +145,20 @@ def late_messages(messages: DataFrame, delay_minutes: int = 10) -> DataFrame:
         "arrived_at",
         wire.parse_event_time(F.col("_raw")).alias("event_time"),
         floor_micros(F.unix_micros("arrived_at"), 1_000_000).alias("second"),
-    ).withColumn("day", floor_micros(F.col("second"), 86_400_000_000))
+    )
+    earlier_in_second = Window.partitionBy("second").orderBy("arrived_at", "msg_partition", "msg_offset").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    whole_second = Window.partitionBy("second").orderBy("arrived_at", "msg_partition", "msg_offset").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
+    windowed = decoded.withColumn("earlier", F.max("event_time").over(earlier_in_second)).withColumn(
+        "second_max", F.max("event_time").over(whole_second)
+    )
 
-    per_second = decoded.groupBy("day", "second").agg(F.max("event_time").alias("second_max"))
+    per_second = windowed.groupBy("second").agg(F.max("second_max").alias("second_max")).withColumn(
+        "day", floor_micros(F.col("second"), 86_400_000_000)
+    )
     per_day = per_second.groupBy("day").agg(F.max("second_max").alias("day_max"))
     before_day = per_day.select(
         "day",
@@ -157,10 +170,7 @@ def late_messages(messages: DataFrame, delay_minutes: int = 10) -> DataFrame:
         .join(before_day, "day")
         .select("second", F.greatest("prior_days", "prior_seconds").alias("prior_max"))
     )
-    earlier_in_second = Window.partitionBy("second").orderBy("arrived_at", "msg_partition", "msg_offset").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    seen = decoded.withColumn("earlier", F.max("event_time").over(earlier_in_second)).join(before_second, "second")
+    seen = windowed.join(before_second, "second")
     max_seen = F.greatest("prior_max", "earlier")
     return seen.select("msg_partition", "msg_offset", "event_time", max_seen.alias("max_seen")).where(
         F.col("event_time").isNotNull()

@@ -94,8 +94,8 @@ def retention(
     Returns both parts read back, with ``archived`` telling them apart.
     """
     marked = upkeep.mark_archived(sales, today, days)
-    marked.where(~F.col("archived")).drop("archived").write.mode("errorifexists").partitionBy("sale_date").parquet(kept_path)
-    marked.where(F.col("archived")).drop("archived").write.mode("errorifexists").partitionBy("sale_date").parquet(archive_path)
+    tables.write_sales_by_day(marked.where(~F.col("archived")).drop("archived"), kept_path)
+    tables.write_sales_by_day(marked.where(F.col("archived")).drop("archived"), archive_path)
     kept = tables.read_partitioned_sales(spark, kept_path).withColumn("archived", F.lit(False))
     archived = tables.optional_scan(spark, archive_path).withColumn("archived", F.lit(True))
     return kept.unionByName(archived)
@@ -112,7 +112,7 @@ def replay_days(
     """
     stamp = replay_time or _utc_now()
     rebuilt = upkeep.outside_days(sales, days).unionByName(upkeep.replayed_days(messages, days, stamp))
-    rebuilt.write.mode("errorifexists").partitionBy("sale_date").parquet(out_path)
+    tables.write_sales_by_day(rebuilt, out_path)
     return tables.read_partitioned_sales(spark, out_path)
 
 
@@ -155,7 +155,7 @@ def validate_and_route(
     message_ops.validate_messages(messages).write.mode("errorifexists").parquet(verdict_path)
     verdict = spark.read.parquet(verdict_path)
     valid = verdict.where("is_valid").select("payload")
-    message_ops.decode_messages(valid).write.mode("append").partitionBy("sale_date").parquet(sales_path)
+    tables.write_sales_by_day(message_ops.decode_messages(valid), sales_path, mode="append")
     verdict.where(~F.col("is_valid")).select("msg_partition", "msg_offset", "reason", "payload").write.mode(
         "append"
     ).parquet(quarantine_path)

@@ -17,6 +17,11 @@ from tillroll.session import run_folder
 from tillroll.sources import tables
 
 
+def _topic_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored topic records, spread over all cores for payload parsing."""
+    return tables.spread(tables.load(spark, folder, "sale_messages"))
+
+
 def dedup_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The sales table without redelivered copies, first ingested copy kept."""
     return upkeep.dedup_sales(tables.load_sales(spark, folder))
@@ -63,7 +68,7 @@ def replay_days(spark: SparkSession, folder: str, days: tuple = ("2026-10-03", "
     return jobs.replay_days(
         spark,
         tables.load_sales(spark, folder),
-        tables.load(spark, folder, "sale_messages"),
+        _topic_records(spark, folder),
         list(days),
         f"{run}/sales",
         dt.datetime.now(dt.timezone.utc),
@@ -129,7 +134,7 @@ def validate_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict per topic record; valid ones appended as sales, rejects quarantined."""
     run = run_folder(spark, "validate-messages")
     return jobs.validate_and_route(
-        spark, tables.load(spark, folder, "sale_messages"), f"{run}/sales", f"{run}/quarantine", f"{run}/verdict"
+        spark, _topic_records(spark, folder), f"{run}/sales", f"{run}/quarantine", f"{run}/verdict"
     )
 
 
@@ -139,12 +144,12 @@ def batch_ingest(spark: SparkSession, folder: str) -> DataFrame:
     All rows share one ``ingested_at``: the time of this run.
     """
     stamp = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
-    return messages.decode_messages(tables.load(spark, folder, "sale_messages"), ingested_at=stamp)
+    return messages.decode_messages(_topic_records(spark, folder), ingested_at=stamp)
 
 
 def late_messages(spark: SparkSession, folder: str, delay_minutes: int = 10) -> DataFrame:
     """Topic records arriving more than the lateness bound behind the newest event seen."""
-    return messages.late_messages(tables.load(spark, folder, "sale_messages"), delay_minutes)
+    return messages.late_messages(_topic_records(spark, folder), delay_minutes)
 
 
 def amount_anomalies(spark: SparkSession, folder: str) -> DataFrame:
