@@ -67,16 +67,15 @@ def land_messages(
     Records are range-partitioned on arrival order (arrival time, then
     partition and offset) and written with at most ``records_per_file`` per
     file, so a segment never holds more than that many records of one topic
-    partition.  ``files`` sets the number of writer tasks (by default Spark's
-    shuffle parallelism); with one writer the segment files are also created
-    in arrival order, which the file stream source follows.
+    partition.  ``files`` sets the number of writer tasks (by default the
+    cluster's parallelism, so a backlog lands in at least that many segments
+    and later micro-batches read it with as many tasks); with one writer the
+    segment files are also created in arrival order, which the file stream
+    source follows.
     """
     order = ["arrived_at", "msg_partition", "msg_offset"]
-    ordered = messages.select(*MESSAGE_SCHEMA.fieldNames())
-    if files is None:
-        ordered = ordered.repartitionByRange(*order)
-    else:
-        ordered = ordered.repartitionByRange(files, *order)
+    writers = files or messages.sparkSession.sparkContext.defaultParallelism
+    ordered = messages.select(*MESSAGE_SCHEMA.fieldNames()).repartitionByRange(writers, *order)
     (
         ordered.sortWithinPartitions(*order)
         .write.mode("append")
