@@ -47,6 +47,7 @@ def test_timestamps_and_day_keys(spark):
         b'{"timestamp": "2026-10-01xx"}',
         b'{"timestamp": "2026-13-01T10:00:00"}',
         b'{"timestamp": "2026-10-01T10:00:00.1234567"}',
+        b'{"timestamp": "2026-10-01T10:00:00\\n"}',
     ]
     rows = _decode(spark, payloads)
     assert rows[0].event_time == dt.datetime(2026, 10, 1, 10, 0)
@@ -54,6 +55,7 @@ def test_timestamps_and_day_keys(spark):
     assert rows[2].event_time is None and str(rows[2].sale_date) == "2026-10-01"
     assert rows[3].event_time is None and rows[3].sale_date is None
     assert rows[4].event_time is None
+    assert rows[5].event_time is None and str(rows[5].sale_date) == "2026-10-01"
 
 
 def test_invalid_utf8_is_replaced(spark):

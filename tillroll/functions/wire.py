@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from tillroll.schema import WIRE_KEYS, WIRE_SCHEMA
 
 # Timestamp text accepted on the wire: ISO-8601 date, 'T' or space, time with up
-# to 6 fraction digits, then optionally 'Z' or a +HH:MM / +HHMM offset.
-TIMESTAMP_TEXT = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:?\d{2})?$"
-DAY_TEXT = r"^\d{4}-\d{2}-\d{2}$"
+# to 6 fraction digits, then optionally 'Z' or a +HH:MM / +HHMM offset, and
+# nothing after it (\z, unlike $, admits no trailing line break).
+TIMESTAMP_TEXT = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:?\d{2})?\z"
+DAY_TEXT = r"^\d{4}-\d{2}-\d{2}\z"
 DAY_MICROS = 86_400_000_000
 
 
@@ -26,7 +27,7 @@ def payload_text(payload: Column) -> Column:
 
 
 # Text that can hold exactly one JSON object: braces first and last, whitespace around.
-OBJECT_TEXT = r"^\s*\{[\s\S]*\}\s*$"
+OBJECT_TEXT = r"^\s*\{[\s\S]*\}\s*\z"
 
 
 def is_object_text(text: Column) -> Column:
