@@ -86,10 +86,10 @@ def with_rejection_reason(messages: DataFrame) -> DataFrame:
         value, kind = F.col(f"_v_{k}"), F.col(f"_t_{k}")
         if k in INTEGER_KEYS:
             ok = _fits_integer(value, kind)
-        elif k == "montant":
-            ok = _fits_amount(value, kind)
-        else:
+        elif k in TEXT_KEYS:
             ok = kind == "STRING"
+        else:
+            ok = _fits_amount(value, kind)
         return (kind == "VOID") | F.coalesce(ok, F.lit(False))
 
     missing_key = ~_all([F.col(f"_v_{k}").isNotNull() for k in keys])
@@ -118,7 +118,6 @@ def validate_messages(messages: DataFrame) -> DataFrame:
 def encode_sales(sales: DataFrame) -> DataFrame:
     """Sales rows -> wire payloads (JSON text), one per row; event time is written in UTC."""
     values = {name: F.col(name) for _, name in WIRE_KEYS}
-    values["sale_id"] = F.col("sale_id")
     values["event_time"] = wire.iso_text(wire.utc_wall_clock(F.col("event_time")))
     return sales.select(wire.encode_json(values).alias("payload"))
 

@@ -35,14 +35,18 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_partitioned_sales(spark, f"{run}/sales")
 
 
-def stream_resume(spark: SparkSession, folder: str, records_per_file: int = 500) -> DataFrame:
+def stream_resume(spark: SparkSession, folder: str, records_per_file: int | None = None) -> DataFrame:
     """Stop the ingest after its first committed micro-batch, restart from the checkpoint, finish.
 
     The table read back holds every record once per delivery: the restart
     resumes after the last committed batch and a batch cut short is redone,
-    not doubled.
+    not doubled.  By default the backlog is landed in about 16 segments, so
+    the first run stops with most of it unread.
     """
     run = run_folder(spark, "stream-resume")
+    if records_per_file is None:
+        backlog = tables.load(spark, folder, "sale_messages").count()
+        records_per_file = max(1, -(-backlog // 16))
     landing = _landing(spark, folder, run, records_per_file)
     table, checkpoint = f"{run}/sales", f"{run}/checkpoint"
     first = ingest.start_ingest(topic.read_topic_stream(spark, landing, max_per_trigger=1), table, checkpoint)
