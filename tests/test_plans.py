@@ -40,3 +40,22 @@ def test_scans_read_only_needed_columns(spark, folder):
 def test_no_python_evaluation(spark, folder, job):
     plan = _plan(job(spark, folder))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def _types(df):
+    return [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+
+
+def test_output_types(spark, folder):
+    from tillroll.schema import CUSTOMER_DAY_SCHEMA, SALES_SCHEMA
+
+    assert _types(report_jobs.customer_day_summary(spark, folder)) == [
+        (f.name, f.dataType.simpleString()) for f in CUSTOMER_DAY_SCHEMA.fields
+    ]
+    assert _types(report_jobs.day_filter(spark, folder)) == [(f.name, f.dataType.simpleString()) for f in SALES_SCHEMA.fields]
+    for job in (report_jobs.loyalty_totals, report_jobs.tier_report):
+        assert ("spend", "decimal(28,2)") in _types(job(spark, folder))
+    assert _types(report_jobs.country_headline(spark, folder)) == [
+        ("top_country", "string"), ("top_revenue", "decimal(28,2)"), ("countries", "bigint"), ("total_revenue", "decimal(28,2)"),
+    ]
+    assert ("rank", "int") in _types(report_jobs.country_ranking(spark, folder))

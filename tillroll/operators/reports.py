@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import exact_mean, money_or_zero
+from tillroll.schema import MONEY_SUM
 
 # Descriptive columns of the sales table whose distinct values are reported.
 DESCRIPTIVE_COLUMNS = ["customer_id", "product_id", "customer_name", "product_name", "category", "country", "segment"]
@@ -40,7 +41,7 @@ def ranked(df: DataFrame, order: list[Column], k: int | None = None, name: str =
 def loyalty_totals(customer_days: DataFrame) -> DataFrame:
     """Per loyalty flag: number of customer-days and their exact total spend."""
     return customer_days.groupBy("is_loyal").agg(
-        F.count(F.lit(1)).alias("customer_days"), F.sum("spend").alias("spend")
+        F.count(F.lit(1)).alias("customer_days"), F.sum("spend").cast(MONEY_SUM).alias("spend")
     )
 
 
@@ -52,7 +53,7 @@ def loyalty_report(customer_days: DataFrame) -> DataFrame:
     """
     return customer_days.groupBy("is_loyal").agg(
         F.count(F.lit(1)).alias("customer_days"),
-        F.sum("spend").alias("spend"),
+        F.sum("spend").cast(MONEY_SUM).alias("spend"),
         exact_mean(F.sum("avg_basket"), F.count("avg_basket")).alias("mean_basket"),
     )
 
@@ -61,7 +62,7 @@ def tier_report(customer_days: DataFrame) -> DataFrame:
     """Per spend tier: customer-days and their spend, highest spend first."""
     return (
         customer_days.groupBy("spend_tier")
-        .agg(F.count(F.lit(1)).alias("customer_days"), F.sum("spend").alias("spend"))
+        .agg(F.count(F.lit(1)).alias("customer_days"), F.sum("spend").cast(MONEY_SUM).alias("spend"))
         .orderBy(F.col("spend").desc_nulls_last(), F.col("spend_tier").asc())
     )
 
@@ -174,7 +175,7 @@ def country_headline(revenue_by_country: DataFrame) -> DataFrame:
         F.col("top.country").alias("top_country"),
         F.col("top.revenue").alias("top_revenue"),
         F.col("countries"),
-        money_or_zero(F.col("total")).alias("total_revenue"),
+        money_or_zero(F.col("total")).cast(MONEY_SUM).alias("total_revenue"),
     )
 
 
