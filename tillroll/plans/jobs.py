@@ -86,21 +86,36 @@ def compact(spark: SparkSession, sales: DataFrame, out_path: str, target_rows: i
     return tables.read_partitioned_sales(spark, out_path)
 
 
-def retention(
-    spark: SparkSession, sales: DataFrame, today, kept_path: str, archive_path: str, days: int = 90
-) -> DataFrame:
+def retention(spark: SparkSession, sales: DataFrame, today, out_path: str, days: int = 90) -> DataFrame:
     """Move days at or before ``today - days`` to an archive; the rest is the new sales table.
 
-    Returns both parts read back, with ``archived`` telling them apart.
+    One pass over sales writes both parts, partitioned by (archived, sale_date):
+    ``<out_path>/archived=false`` is the new sales table and
+    ``<out_path>/archived=true`` the archive, each a day-partitioned table of
+    its own.  Returns both parts read back, with ``archived`` telling them apart.
     """
     marked = upkeep.mark_archived(sales, today, days)
-    tables.write_sales_by_day(marked.where(~F.col("archived")).drop("archived"), kept_path)
-    tables.write_sales_by_day(marked.where(F.col("archived")).drop("archived"), archive_path)
-    kept = tables.read_partitioned_sales(spark, kept_path).withColumn("archived", F.lit(False))
-    archived = tables.optional_scan(spark, archive_path).withColumn("archived", F.lit(True))
+    (
+        marked.repartitionByRange(F.col("archived"), F.col("sale_date"), F.col("event_time"))
+        .write.mode("errorifexists")
+        .partitionBy("archived", "sale_date")
+        .parquet(out_path)
+    )
+    kept = tables.optional_scan(spark, kept_location(out_path)).withColumn("archived", F.lit(False))
+    archived = tables.optional_scan(spark, archive_location(out_path)).withColumn("archived", F.lit(True))
     return kept.unionByName(archived)
 
 
+def kept_location(retention_path: str) -> str:
+    """The new sales table written by :func:`retention`."""
+    return f"{retention_path}/archived=false"
+
+
+def archive_location(retention_path: str) -> str:
+    """The archive written by :func:`retention`."""
+    return f"{retention_path}/archived=true"
+
+
 def replay_days(
     spark: SparkSession, sales: DataFrame, messages: DataFrame, days: list, out_path: str, replay_time=None
 ) -> DataFrame:

@@ -59,7 +59,7 @@ def compact(spark: SparkSession, folder: str, target_rows: int = 1_000_000) -> D
 def retention(spark: SparkSession, folder: str, today: str = "2026-11-30", days: int = 90) -> DataFrame:
     """Every sale with ``archived`` set for days at or before ``today - days``."""
     run = run_folder(spark, "retention")
-    return jobs.retention(spark, tables.load_sales(spark, folder), today, f"{run}/sales", f"{run}/archive", days)
+    return jobs.retention(spark, tables.load_sales(spark, folder), today, f"{run}/sales", days)
 
 
 def replay_days(spark: SparkSession, folder: str, days: tuple = ("2026-10-03", "2026-10-04")) -> DataFrame:
