@@ -137,3 +137,15 @@ def test_summary_refresh_is_consistent_and_repeatable(spark, folder):
     rows = _multiset(first.drop("processed_at"))
     again = jobs.refresh_summaries(spark, sales, *paths)
     assert _multiset(again.drop("processed_at")) == rows
+
+
+def test_validation_routes_messages(spark, folder):
+    msgs = tables.load(spark, folder, "sale_messages")
+    run = run_folder(spark, "test-route")
+    verdict = jobs.validate_and_route(spark, msgs, f"{run}/sales", f"{run}/verdict")
+    counts = {r.is_valid: r["count"] for r in verdict.groupBy("is_valid").count().collect()}
+    assert counts[True] + counts[False] == msgs.count()
+    quarantine = spark.read.parquet(jobs.quarantine_location(f"{run}/verdict"))
+    assert quarantine.count() == counts[False]
+    assert quarantine.where("reason IS NULL OR payload IS NULL").count() == 0
+    assert tables.read_partitioned_sales(spark, f"{run}/sales").count() == counts[True]

@@ -156,25 +156,32 @@ def export_csv(spark: SparkSession, sales: DataFrame, out_path: str, n: int = 10
     return tables.read_csv_export(spark, out_path)
 
 
-def validate_and_route(
-    spark: SparkSession, messages: DataFrame, sales_path: str, quarantine_path: str, verdict_path: str
-) -> DataFrame:
+def validate_and_route(spark: SparkSession, messages: DataFrame, sales_path: str, verdict_path: str) -> DataFrame:
     """Check every message; append valid ones as sales rows and quarantine the rest.
 
-    The verdicts are written once to ``verdict_path`` and both routes read
-    them from there, so each payload is checked once and the lineage is cut
-    before the two writes.  The quarantine keeps the raw payload and the
-    reason, so rejected messages can be inspected and replayed.  Returns the
-    verdict per message.
+    Verdicts are written once, partitioned by ``is_valid``: the rejected half
+    (``<verdict_path>/is_valid=false``, see :func:`quarantine_location`) is the
+    quarantine table, with the reason and the raw payload so rejected messages
+    can be inspected and replayed; the valid half is decoded and appended to
+    ``sales_path``.  Each payload is checked once and the lineage is cut at the
+    verdict table.  Returns the verdict per message.
     """
-    message_ops.validate_messages(messages).write.mode("errorifexists").parquet(verdict_path)
+    (
+        message_ops.validate_messages(messages)
+        .select("msg_partition", "msg_offset", "reason", "payload", "is_valid")
+        .write.mode("errorifexists")
+        .partitionBy("is_valid")
+        .parquet(verdict_path)
+    )
     verdict = spark.read.parquet(verdict_path)
-    valid = verdict.where("is_valid").select("payload")
+    valid = verdict.where(F.col("is_valid")).select("payload")
     tables.write_sales_by_day(message_ops.decode_messages(valid), sales_path, mode="append")
-    verdict.where(~F.col("is_valid")).select("msg_partition", "msg_offset", "reason", "payload").write.mode(
-        "append"
-    ).parquet(quarantine_path)
-    return verdict.select("msg_partition", "msg_offset", "is_valid", "reason")
+    return verdict.select("msg_partition", "msg_offset", F.col("is_valid").cast("boolean").alias("is_valid"), "reason")
+
+
+def quarantine_location(verdict_path: str) -> str:
+    """The quarantine table written by :func:`validate_and_route`: rejected messages with reason and payload."""
+    return f"{verdict_path}/is_valid=false"
 
 
 def publish_sales(

@@ -134,7 +134,7 @@ def validate_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict per topic record; valid ones appended as sales, rejects quarantined."""
     run = run_folder(spark, "validate-messages")
     return jobs.validate_and_route(
-        spark, _topic_records(spark, folder), f"{run}/sales", f"{run}/quarantine", f"{run}/verdict"
+        spark, _topic_records(spark, folder), f"{run}/sales", f"{run}/verdict"
     )
 
 
