@@ -156,6 +156,10 @@ def export_csv(spark: SparkSession, sales: DataFrame, out_path: str, n: int = 10
     return tables.read_csv_export(spark, out_path)
 
 
+# Stored verdicts: one row per message, partitioned by ``is_valid``.
+VERDICT_SCHEMA = "msg_partition int, msg_offset bigint, reason string, payload binary, is_valid boolean"
+
+
 def validate_and_route(spark: SparkSession, messages: DataFrame, sales_path: str, verdict_path: str) -> DataFrame:
     """Check every message; append valid ones as sales rows and quarantine the rest.
 
@@ -173,10 +177,10 @@ def validate_and_route(spark: SparkSession, messages: DataFrame, sales_path: str
         .partitionBy("is_valid")
         .parquet(verdict_path)
     )
-    verdict = spark.read.parquet(verdict_path)
+    verdict = spark.read.schema(VERDICT_SCHEMA).parquet(verdict_path)
     valid = verdict.where(F.col("is_valid")).select("payload")
     tables.write_sales_by_day(message_ops.decode_messages(valid), sales_path, mode="append")
-    return verdict.select("msg_partition", "msg_offset", F.col("is_valid").cast("boolean").alias("is_valid"), "reason")
+    return verdict.select("msg_partition", "msg_offset", "is_valid", "reason")
 
 
 def quarantine_location(verdict_path: str) -> str:
