@@ -112,3 +112,15 @@ def test_rounded_mean_is_exact_for_huge_groups(spark):
     for (total, n), mean in zip(cases, got):
         cents = int(total * 100)
         assert mean == D((2 * cents + n) // (2 * n)) / 100, (total, n, mean)
+
+
+def test_number_rows_matches_a_sort(spark):
+    from pyspark.sql import functions as F
+
+    from tillroll.operators.ranking import number_rows
+
+    df = spark.range(0, 5000, numPartitions=7).select((F.col("id") * 7919 % 5000).alias("v"), (F.col("id") % 3).alias("g"))
+    got = number_rows(df, [F.col("g").desc(), F.col("v").asc()]).collect()
+    want = sorted(((r.g, r.v) for r in df.collect()), key=lambda t: (-t[0], t[1]))
+    assert [(r.g, r.v) for r in sorted(got, key=lambda r: r["rank"])] == want
+    assert sorted(r["rank"] for r in got) == list(range(1, 5001))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import exact_mean, money_or_zero
+from tillroll.operators.ranking import number_rows
 from tillroll.schema import MONEY_SUM
 
 # Descriptive columns of the sales table whose distinct values are reported.
@@ -25,14 +26,16 @@ def distinct_with_null(c: Column) -> Column:
 def ranked(df: DataFrame, order: list[Column], k: int | None = None, name: str = "rank") -> DataFrame:
     """Rows in ``order`` numbered 1, 2, ...; with ``k``, only the first k rows.
 
-    The limit is applied before numbering, so Spark plans a per-task top-k and
-    the numbering sees at most k rows.
+    With ``k`` the limit is applied before numbering, so Spark plans a
+    per-task top-k and the numbering sees at most k rows.  Without it every
+    row is numbered by :func:`tillroll.operators.ranking.number_rows`, which
+    never gathers the rows in one task.
     """
-    ordered = df.orderBy(*order)
-    if k is not None:
-        ordered = ordered.limit(k)
-    numbered = ordered.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
-    return numbered.select(name, *[c for c in df.columns])
+    if k is None:
+        return number_rows(df, order, name)
+    top = df.orderBy(*order).limit(k)
+    numbered = top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return numbered.select(name, *df.columns)
 
 
 # ---- customer-day reports -------------------------------------------------
