@@ -148,4 +148,6 @@ def test_validation_routes_messages(spark, folder):
     quarantine = spark.read.parquet(jobs.quarantine_location(f"{run}/verdict"))
     assert quarantine.count() == counts[False]
     assert quarantine.where("reason IS NULL OR payload IS NULL").count() == 0
-    assert tables.read_partitioned_sales(spark, f"{run}/sales").count() == counts[True]
+    stored = tables.read_partitioned_sales(spark, f"{run}/sales").drop("ingested_at")
+    valid = messages.validate_messages(msgs).where("is_valid").select("payload")
+    assert _multiset(stored) == _multiset(messages.decode_messages(valid).drop("ingested_at"))

@@ -9,6 +9,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.operators import enrich as enrich_ops
 from tillroll.operators import messages as message_ops
@@ -53,7 +54,7 @@ def refresh_touched_days(sales: DataFrame, changed: DataFrame, table_path: str)
     touched = changed.select(F.col("sale_date").alias("_day")).distinct()
     day_sales = sales.join(touched, sales["sale_date"].eqNullSafe(touched["_day"]), "left_semi")
     (
-        summaries.customer_day_summary(day_sales)
+        _clustered_by_day(summaries.customer_day_summary(day_sales))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("sale_date")
@@ -63,7 +64,16 @@ def refresh_touched_days(sales: DataFrame, changed: DataFrame, table_path: str)
 
 def write_customer_days(customer_days: DataFrame, table_path: str) -> None:
     """Store a customer-day table partitioned by day."""
-    customer_days.write.mode("overwrite").partitionBy("sale_date").parquet(table_path)
+    _clustered_by_day(customer_days).write.mode("overwrite").partitionBy("sale_date").parquet(table_path)
+
+
+def _clustered_by_day(customer_days: DataFrame) -> DataFrame:
+    """Range-partition customer-days on (day, customer) so each writer task covers few days.
+
+    A day's rows then land in one or a few files instead of one file per
+    task, and a day with very many customers is still split across tasks.
+    """
+    return customer_days.repartitionByRange(F.col("sale_date"), F.col("customer_id"))
 
 
 def compact(spark: SparkSession, sales: DataFrame, out_path: str, target_rows: int = 1_000_000) -> DataFrame:
@@ -156,30 +166,42 @@ def export_csv(spark: SparkSession, sales: DataFrame, out_path: str, n: int = 10
     return tables.read_csv_export(spark, out_path)
 
 
-# Stored verdicts: one row per message, partitioned by ``is_valid``.
-VERDICT_SCHEMA = "msg_partition int, msg_offset bigint, reason string, payload binary, is_valid boolean"
+# Stored verdicts: message position, reason and raw payload of rejects, decoded
+# sales columns, partitioned by ``is_valid``.
+VERDICT_SCHEMA = T.StructType(
+    [
+        T.StructField("msg_partition", T.IntegerType()),
+        T.StructField("msg_offset", T.LongType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("payload", T.BinaryType()),
+        *SALES_SCHEMA.fields,
+        T.StructField("is_valid", T.BooleanType()),
+    ]
+)
 
 
 def validate_and_route(spark: SparkSession, messages: DataFrame, sales_path: str, verdict_path: str) -> DataFrame:
     """Check every message; append valid ones as sales rows and quarantine the rest.
 
-    Verdicts are written once, partitioned by ``is_valid``: the rejected half
-    (``<verdict_path>/is_valid=false``, see :func:`quarantine_location`) is the
-    quarantine table, with the reason and the raw payload so rejected messages
-    can be inspected and replayed; the valid half is decoded and appended to
-    ``sales_path``.  Each payload is checked once and the lineage is cut at the
-    verdict table.  Returns the verdict per message.
+    One pass checks and decodes every message and writes the verdicts,
+    partitioned by ``is_valid``: the rejected half (``<verdict_path>/is_valid=false``,
+    see :func:`quarantine_location`) is the quarantine table, with the reason and
+    the raw payload so rejected messages can be inspected and replayed; the
+    valid half carries the decoded sales columns, which are then appended to
+    ``sales_path`` without parsing anything again.  Returns the verdict per message.
     """
+    checked = message_ops.with_rejection_reason(messages.select("msg_partition", "msg_offset", "payload"))
+    decoded = message_ops.decode_messages(checked, keep=["msg_partition", "msg_offset", "reason", "payload"])
+    is_valid = F.col("reason").isNull()
     (
-        message_ops.validate_messages(messages)
-        .select("msg_partition", "msg_offset", "reason", "payload", "is_valid")
+        decoded.withColumn("payload", F.when(~is_valid, F.col("payload")))
+        .withColumn("is_valid", is_valid)
         .write.mode("errorifexists")
         .partitionBy("is_valid")
         .parquet(verdict_path)
     )
     verdict = spark.read.schema(VERDICT_SCHEMA).parquet(verdict_path)
-    valid = verdict.where(F.col("is_valid")).select("payload")
-    tables.write_sales_by_day(message_ops.decode_messages(valid), sales_path, mode="append")
+    tables.write_sales_by_day(verdict.where(F.col("is_valid")).select(*SALES_SCHEMA.fieldNames()), sales_path, mode="append")
     return verdict.select("msg_partition", "msg_offset", "is_valid", "reason")
 
 
