@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -12,6 +14,26 @@ def _with_trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None = None) -> Iterator[None]:
+    """Start streaming queries inside this block with ``partitions`` shuffle (state) partitions.
+
+    A stateful query fixes its number of state partitions when it first starts
+    and keeps it in its checkpoint.  Sized for batch jobs (often hundreds or
+    thousands), that number would make every micro-batch run as many
+    state-store tasks; by default the cluster's core count is used instead.
+    The session setting is restored on leaving the block; a started query keeps
+    the value it started with.
+    """
+    wanted = partitions or spark.sparkContext.defaultParallelism
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def append_to_table(
     stream: DataFrame,
     path: str,
@@ -33,7 +55,8 @@ def append_to_table(
         writer = writer.partitionBy(*partition_by)
     if name:
         writer = writer.queryName(name)
-    return _with_trigger(writer, trigger).start(path)
+    with state_partitions(stream.sparkSession):
+        return _with_trigger(writer, trigger).start(path)
 
 
 def keep_current(
@@ -54,7 +77,8 @@ def keep_current(
     writer = aggregate.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(replace)
     if name:
         writer = writer.queryName(name)
-    return _with_trigger(writer, trigger).start()
+    with state_partitions(aggregate.sparkSession):
+        return _with_trigger(writer, trigger).start()
 
 
 def stop_after_first_commit(query: StreamingQuery, poll_seconds: float = 0.02, timeout_seconds: float = 600) -> int:
