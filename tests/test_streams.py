@@ -94,3 +94,24 @@ def test_stream_summaries_follow_appends(spark, data_dir):
     got = Counter(tuple(r) for r in read_customer_days(spark, f"{run}/days").collect())
     want = Counter(tuple(r) for r in summaries.customer_day_summary(spark.read.parquet(f"{run}/sales")).collect())
     assert got == want
+
+
+def test_stateful_streams_start_with_core_sized_state(spark, folder):
+    import glob
+    import json
+
+    from tillroll.session import run_folder
+    from tillroll.streaming import aggregates, sinks
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        run = run_folder(spark, "test-state-partitions")
+        stream = tables.stream_table(spark, tables.table_location(folder, "sale_records"))
+        sinks.keep_current(aggregates.country_revenue(stream), f"{run}/out", f"{run}/ck").awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+        offsets = glob.glob(f"{run.removeprefix('file:')}/ck/offsets/0")[0]
+        meta = json.loads(open(offsets).read().splitlines()[1])
+        assert meta["conf"]["spark.sql.shuffle.partitions"] == str(spark.sparkContext.defaultParallelism)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
