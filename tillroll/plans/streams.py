@@ -18,14 +18,25 @@ from tillroll.streaming import aggregates, ingest, sinks
 from tillroll.streaming.summaries import start_summaries
 
 
-def _landing(spark: SparkSession, folder: str, run: str, records_per_file: int, ordered: bool = False) -> str:
-    """Put the stored topic records of ``folder`` into a landing folder the stream reads."""
+def _landing(spark: SparkSession, folder: str, run: str, records_per_file: int | None, ordered: bool = False) -> str:
+    """Put the stored topic records of ``folder`` into a landing folder the stream reads.
+
+    Without ``records_per_file`` the backlog is cut into about
+    :data:`SEGMENTS` segments, so a run takes the same number of
+    micro-batches at any volume.
+    """
     landing = f"{run}/landing"
     messages = tables.load(spark, folder, "sale_messages")
+    if records_per_file is None:
+        records_per_file = max(1, -(-messages.count() // SEGMENTS))
     topic.land_messages(messages, landing, records_per_file, files=1 if ordered else None)
     return landing
 
 
+# Segments a backlog is landed in when the segment size is not given.
+SEGMENTS = 8
+
+
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest every topic record into the day-partitioned sales table and read it back."""
     run = run_folder(spark, "stream-ingest")
@@ -40,13 +51,10 @@ def stream_resume(spark: SparkSession, folder: str, records_per_file: int | None
 
     The table read back holds every record once per delivery: the restart
     resumes after the last committed batch and a batch cut short is redone,
-    not doubled.  By default the backlog is landed in about 16 segments, so
-    the first run stops with most of it unread.
+    not doubled.  By default the backlog is landed in :data:`SEGMENTS`
+    segments, so the first run stops with most of it unread.
     """
     run = run_folder(spark, "stream-resume")
-    if records_per_file is None:
-        backlog = tables.load(spark, folder, "sale_messages").count()
-        records_per_file = max(1, -(-backlog // 16))
     landing = _landing(spark, folder, run, records_per_file)
     table, checkpoint = f"{run}/sales", f"{run}/checkpoint"
     first = ingest.start_ingest(topic.read_topic_stream(spark, landing, max_per_trigger=1), table, checkpoint)
@@ -76,10 +84,10 @@ def stream_metrics(spark: SparkSession, folder: str, cap: int = 1000) -> DataFra
     return ingest.batch_metrics(spark, query.recentProgress)
 
 
-def stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
+def stream_dedup(spark: SparkSession, folder: str, records_per_file: int | None = None) -> DataFrame:
     """Ingest in arrival order, dropping redelivered copies within the 10-minute bound."""
     run = run_folder(spark, "stream-dedup")
-    landing = _landing(spark, folder, run, records_per_file=1000, ordered=True)
+    landing = _landing(spark, folder, run, records_per_file, ordered=True)
     stream = topic.read_topic_stream(spark, landing, max_per_trigger=1)
     query = sinks.append_to_table(
         ingest.ingest_without_redeliveries(stream), f"{run}/sales", f"{run}/checkpoint", ["sale_date"]
@@ -88,7 +96,7 @@ def stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_partitioned_sales(spark, f"{run}/sales")
 
 
-def stream_late_data(spark: SparkSession, folder: str) -> DataFrame:
+def stream_late_data(spark: SparkSession, folder: str, records_per_file: int | None = None) -> DataFrame:
     """Hourly sales counts of the ingest stream, closed at the 10-minute watermark.
 
     The topic is read in arrival order, one segment per micro-batch, so hours
@@ -96,7 +104,7 @@ def stream_late_data(spark: SparkSession, folder: str) -> DataFrame:
     are left out.  The last open hours are not emitted until later events close them.
     """
     run = run_folder(spark, "stream-late-data")
-    landing = _landing(spark, folder, run, records_per_file=1000, ordered=True)
+    landing = _landing(spark, folder, run, records_per_file, ordered=True)
     sales = decode_messages(topic.read_topic_stream(spark, landing, max_per_trigger=1))
     counts = aggregates.closed_hourly_counts(sales)
     query = sinks.append_to_table(counts, f"{run}/hourly", f"{run}/checkpoint")
