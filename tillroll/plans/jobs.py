@@ -63,8 +63,8 @@ def refresh_touched_days(sales: DataFrame, changed: DataFrame, table_path: str)
 
 
 def write_customer_days(customer_days: DataFrame, table_path: str) -> None:
-    """Store a customer-day table partitioned by day."""
-    _clustered_by_day(customer_days).write.mode("overwrite").partitionBy("sale_date").parquet(table_path)
+    """Store a new customer-day table partitioned by day (an existing table is never replaced)."""
+    _clustered_by_day(customer_days).write.mode("errorifexists").partitionBy("sale_date").parquet(table_path)
 
 
 def _clustered_by_day(customer_days: DataFrame) -> DataFrame:

@@ -123,10 +123,11 @@ def export_csv(sales: DataFrame, path: str, n: int = 10_000) -> None:
     """Write the ``n`` sales with the lowest sale ids as CSV files with a header.
 
     The top-n selection runs as a bounded top-k in every task, so only ``n``
-    rows ever reach the single writer.
+    rows ever reach the single writer.  An existing ``path`` is never
+    replaced: the write fails instead.
     """
     chosen = sales.orderBy(F.col("sale_id").asc_nulls_last()).limit(n)
-    chosen.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    chosen.coalesce(1).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 # The CSV reader compares a field with ``nullValue`` after unquoting, so a
