@@ -1,2 +1,7 @@
-"""Jobs: each reads stored tables from a warehouse folder, runs operators and
-returns (or writes) the result.  Every job takes ``(spark, folder, ...)``."""
+"""Jobs over a warehouse folder of tables (``<folder>/<table>.parquet``).
+
+``reports``, ``upkeep`` and ``streams`` hold one job per report or task, each
+taking ``(spark, folder)`` plus optional parameters and returning a
+DataFrame.  ``jobs`` holds the writing jobs they build on, which take
+DataFrames and explicit locations.
+"""
