@@ -124,3 +124,10 @@ def test_number_rows_matches_a_sort(spark):
     want = sorted(((r.g, r.v) for r in df.collect()), key=lambda t: (-t[0], t[1]))
     assert [(r.g, r.v) for r in sorted(got, key=lambda r: r["rank"])] == want
     assert sorted(r["rank"] for r in got) == list(range(1, 5001))
+
+
+def test_hourly_revenue_bounds_define_the_range(sales):
+    rows = timeline.hourly_revenue(sales, "2024-03-01T08:30:00Z", "2024-03-01T12:00:00Z").orderBy("hour").collect()
+    assert [r.hour.hour for r in rows] == [8, 9, 10, 11, 12]
+    assert [r.revenue for r in rows] == [D("0.00"), D("500.00"), D("100.00"), D("0.00"), D("100.99")]
+    assert timeline.hourly_revenue(sales.limit(0)).count() == 0

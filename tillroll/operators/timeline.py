@@ -16,13 +16,25 @@ from tillroll.functions.timeutil import hour_range, utc_hour
 
 
 def _gap_filled(hourly: DataFrame, value: str, zero, first_hour=None, last_hour=None) -> DataFrame:
-    """Left-join an hourly series onto every hour of its range; missing hours get ``zero``."""
+    """Left-join an hourly series onto every hour of its range; missing hours get ``zero``.
+
+    The range runs from the first to the last hour of the series; a given
+    ``first_hour`` or ``last_hour`` (truncated to its UTC hour) replaces that end.
+    """
+    lo = F.min("hour")
+    hi = F.max("hour")
     if first_hour is not None:
-        hourly = hourly.where(F.col("hour") >= utc_hour(F.lit(first_hour).cast("timestamp")))
+        start = utc_hour(F.lit(first_hour).cast("timestamp"))
+        hourly = hourly.where(F.col("hour") >= start)
+        lo = start
     if last_hour is not None:
-        hourly = hourly.where(F.col("hour") <= utc_hour(F.lit(last_hour).cast("timestamp")))
-    bounds = hourly.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
-    hours = bounds.where(F.col("lo").isNotNull()).select(F.explode(hour_range(F.col("lo"), F.col("hi"))).alias("hour"))
+        end = utc_hour(F.lit(last_hour).cast("timestamp"))
+        hourly = hourly.where(F.col("hour") <= end)
+        hi = end
+    bounds = hourly.agg(lo.alias("lo"), hi.alias("hi"), F.count(F.lit(1)).alias("_hours"))
+    if first_hour is None or last_hour is None:
+        bounds = bounds.where(F.col("_hours") > 0)
+    hours = bounds.where(F.col("lo") <= F.col("hi")).select(F.explode(hour_range(F.col("lo"), F.col("hi"))).alias("hour"))
     return hours.join(hourly, "hour", "left").select("hour", F.coalesce(F.col(value), zero).alias(value))
 
 
