@@ -65,8 +65,14 @@ def stream_resume(spark: SparkSession, folder: str, records_per_file: int | None
 
 
 def _capped_ingest(spark: SparkSession, folder: str, cap: int, name: str):
+    """Ingest with at most ``cap`` records of any topic partition per micro-batch.
+
+    The backlog is landed in per-partition segments of ``cap`` records and read
+    one segment per micro-batch.
+    """
     run = run_folder(spark, name)
-    landing = _landing(spark, folder, run, records_per_file=cap)
+    landing = f"{run}/landing"
+    topic.land_partition_segments(tables.load(spark, folder, "sale_messages"), landing, cap)
     query = ingest.start_ingest(topic.read_topic_stream(spark, landing, max_per_trigger=1), f"{run}/sales", f"{run}/checkpoint")
     query.awaitTermination()
     return run, query

@@ -56,7 +56,7 @@ def read_topic_stream(
     reader = spark.readStream.format(fmt).schema(MESSAGE_SCHEMA).options(**options)
     if max_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
-    return reader.load(location)
+    return reader.load(location).select(*MESSAGE_SCHEMA.fieldNames())
 
 
 def land_messages(
@@ -84,6 +84,30 @@ def land_messages(
     )
 
 
+def land_partition_segments(messages: DataFrame, folder: str, records_per_partition: int) -> None:
+    """Append topic records as segments of at most ``records_per_partition`` consecutive records per partition.
+
+    Segment ``n`` holds, for every topic partition, the records whose offset is
+    ``n * records_per_partition`` to ``(n + 1) * records_per_partition - 1``
+    past that partition's first offset in this batch of records, and is stored
+    as one file in ``segment=<n>/``.  Read one segment per micro-batch, a
+    backlog is consumed in ceil(largest partition / records_per_partition)
+    batches without any batch taking more than that many records of one
+    partition.  The first offsets come from a one-row-per-partition aggregate,
+    and every segment is bounded by partitions x records_per_partition rows.
+    """
+    first = messages.groupBy("msg_partition").agg(F.min("msg_offset").alias("_first"))
+    segment = F.floor((F.col("msg_offset") - F.col("_first")) / F.lit(records_per_partition))
+    segmented = messages.select(*MESSAGE_SCHEMA.fieldNames()).join(first, "msg_partition").withColumn("segment", segment)
+    (
+        segmented.drop("_first")
+        .repartition("segment")
+        .write.mode("append")
+        .partitionBy("segment")
+        .parquet(folder)
+    )
+
+
 def publish_text(payloads: DataFrame, folder: str) -> None:
     """Publish JSON payloads offline: one text line per message in a folder of files."""
     payloads.select(F.col("payload").cast("string").alias("value")).write.mode("append").text(folder)
