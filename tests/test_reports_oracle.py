@@ -17,6 +17,7 @@ CASES = [
     (reports.loyalty_report, reports.LOYALTY_REPORT_SQL),
     (reports.tier_report, reports.TIER_REPORT_SQL),
     (reports.top_customer_days, reports.TOP_CUSTOMER_DAYS_SQL),
+    (reports.customer_segment_mix, reports.CUSTOMER_SEGMENT_MIX_SQL),
     (reports.country_ranking, reports.COUNTRY_RANKING_SQL),
     (reports.segment_ranking, reports.SEGMENT_RANKING_SQL),
     (reports.overall_metrics, reports.OVERALL_METRICS_SQL),

@@ -255,3 +255,18 @@ def daily_kpis(sales: DataFrame, lg_config_k: int = 16) -> DataFrame:
         F.hll_sketch_estimate(F.hll_sketch_agg("product_id", lg_config_k)).alias("products"),
     )
 
+
+
+def segment_mix(customer_days: DataFrame) -> DataFrame:
+    """Per day, segment and spend tier: customer-days, spend, and share of the day's spend.
+
+    The day total comes from a window over the grouped rows (a few per day:
+    segments times tiers), never over raw sales.  The share is NULL when the
+    day's spend is unknown or zero.
+    """
+    grouped = customer_days.groupBy("sale_date", "segment", "spend_tier").agg(
+        F.count(F.lit(1)).alias("customer_days"), F.sum("spend").cast(MONEY_SUM).alias("spend")
+    )
+    day_total = F.sum("spend").over(Window.partitionBy("sale_date")).cast("double")
+    share = F.col("spend").cast("double") / F.when(day_total != 0, day_total)
+    return grouped.withColumn("spend_share", share)

@@ -65,6 +65,11 @@ def tier_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.tier_report(customer_day_summary(spark, folder))
 
 
+def customer_segment_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, segment and spend tier: customer-days, spend and share of the day's spend."""
+    return reports.segment_mix(customer_day_summary(spark, folder))
+
+
 def top_customer_days(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The k customer-days with the highest spend."""
     return reports.top_customer_days(customer_day_summary(spark, folder), k)
@@ -249,6 +254,15 @@ FROM ({CUSTOMER_DAY_SUMMARY_SQL}) GROUP BY spend_tier
 ORDER BY spend DESC NULLS LAST, spend_tier
 """
 
+CUSTOMER_SEGMENT_MIX_SQL = f"""
+WITH grouped AS (
+    SELECT sale_date, segment, spend_tier, count(*) AS customer_days, CAST(sum(spend) AS DECIMAL(28,2)) AS spend
+    FROM ({CUSTOMER_DAY_SUMMARY_SQL}) GROUP BY sale_date, segment, spend_tier)
+SELECT sale_date, segment, spend_tier, customer_days, spend,
+       CAST(spend AS DOUBLE) / nullif(CAST(sum(spend) OVER (PARTITION BY sale_date) AS DOUBLE), 0) AS spend_share
+FROM grouped
+"""
+
 TOP_CUSTOMER_DAYS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY spend DESC NULLS LAST, customer_id NULLS LAST, sale_date NULLS LAST,
               customer_name NULLS LAST, country NULLS LAST, segment NULLS LAST) AS INTEGER) AS rank,
