@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -12,11 +13,13 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs write their outputs, stream checkpoints and lineage cuts below it, so
-    every executor sees them.  Only when the session names no such folder (a
-    local session, as in tests) is a fresh local one created and registered.
+    every executor sees them.  A local session that names no such folder gets a
+    fresh local one; on a cluster that is an error, since executors would not see it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
         root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
