@@ -4,6 +4,11 @@ import os
 import subprocess
 import sys
 import textwrap
+from unittest.mock import MagicMock
+
+import pytest
+
+from tillroll.session import shared_root
 
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
@@ -33,3 +38,12 @@ def test_run_folders_without_a_configured_checkpoint_folder(tmp_path):
     done = subprocess.run([sys.executable, "-c", script], env=env, capture_output=True, text=True, timeout=300)
     assert done.returncode == 0, done.stderr[-2000:]
     assert done.stdout.strip().endswith("ok")
+
+
+def test_a_cluster_without_a_shared_folder_is_an_error():
+    spark = MagicMock()
+    spark.conf.get.return_value = None
+    spark.sparkContext.getCheckpointDir.return_value = None
+    spark.sparkContext.master = "spark://host:7077"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_root(spark)
