@@ -6,20 +6,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import components, join_groups, stored
 from tillroll.sources.tables import load
 
 SHINGLE = 3
-#: Two documents link from this Jaccard similarity on, in hundredths.
-PERCENT = 90
-#: Seed regions per document.  Two linked documents share none of them with probability below 0.19 ** 14 = 1e-10.
-REGIONS = 14
+#: Sets link from a Jaccard similarity of 0.9 on: when 19 times their symmetric difference is at most their sizes' sum.
+SLOPE = 19
+#: Seeds per document and min-hashes in each.  Two linked documents share no seed with probability below 1e-9.
+SEEDS, HASHES = 20, 4
+#: A region of at most so many members and shingles is compared in one task; larger ones are split.
+MEMBERS, SHINGLES = 256, 2_000_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_SEEDS = np.random.default_rng(7).integers(1, 2**63, (2 * REGIONS, 2), dtype=np.uint64) | np.uint64(1)
+_FACTORS = np.random.default_rng(7).integers(1, 2**63, SEEDS * HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
 _STEP = 0x5851F42D4C957F2D
 
@@ -56,94 +58,154 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(total)
 
 
+def set_id(s: np.ndarray) -> int:
+    """A 64-bit identifier of a set of shingles."""
+    return int(_scramble(_scramble(s ^ _MIX).sum(keepdims=True) + np.uint64(len(s))).view(np.int64)[0])
+
+
+def seeds(s: np.ndarray) -> np.ndarray:
+    """The set's seeds: each combines the least values of its shingles under several hash functions."""
+    least = np.min([(s[i : i + 1024, None] * _FACTORS).min(axis=0) for i in range(0, len(s), 1024)], axis=0)
+    total = np.arange(SEEDS, dtype=np.uint64)
+    for column in least.reshape(SEEDS, HASHES).T:
+        total = _scramble(total * _MIX + column)
+    return total.view(np.int64)
+
+
 def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = []
-        for doc_id, text in zip(batch.doc_id, batch.text):
-            s = shingles(text)
-            if len(s):
-                least = np.array([_scramble(s * a + b).min() for a, b in _SEEDS])
-                seeds = _scramble(least[::2] * _MIX + least[1::2]).view(np.int64)
-                print_a, print_b = int(s.sum().view(np.int64)), int(_scramble(s ^ _MIX).sum().view(np.int64))
-            else:
-                seeds, print_a, print_b = None, None, None
-            rows.append((doc_id, len(s), print_a, print_b, seeds))
-        yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "print_a", "print_b", "seeds"]).astype(
-            {"doc_id": "Int64", "print_a": "Int64", "print_b": "Int64"}
+        sets = [shingles(t) for t in batch.text]
+        yield pd.DataFrame(
+            {
+                "doc_id": batch.doc_id.astype("Int64"),
+                "n_shingles": [len(s) for s in sets],
+                "set_id": pd.array([set_id(s) if len(s) else None for s in sets], "Int64"),
+                "seeds": [seeds(s) if len(s) else None for s in sets],
+            }
         )
 
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame({"id": batch.id, "shingles": [shingles(t).view(np.int64) for t in batch.text]})
+        sets = [shingles(t) for t in batch.text]
+        yield pd.DataFrame({"set_id": [set_id(s) for s in sets], "items": [s.view(np.int64) for s in sets]})
+
+
+def compare_region(rows: pd.DataFrame) -> pd.DataFrame:
+    """Compare all members (set_id, n, items) of one region; per linked member ``a`` a member ``b`` of its component.
+
+    ``items`` may be the sets themselves or their differences from one common set: both have the same differences.
+    """
+    ids, n = rows.set_id.to_numpy(), rows.n.to_numpy()
+    sizes = np.array([len(i) for i in rows["items"]])
+    items = np.concatenate(list(rows["items"])).astype(np.int64)
+    order = np.argsort(items, kind="stable")
+    items, owner = items[order], np.repeat(np.arange(len(ids)), sizes)[order]
+    _, column, times = np.unique(items, return_inverse=True, return_counts=True)
+    shared = times[column] > 1
+    owner, column = owner[shared], np.unique(column[shared], return_inverse=True)[1]
+    both = np.zeros((len(ids), len(ids)))
+    for first in range(0, int(column.max(initial=-1)) + 1, 4096):
+        low, high = np.searchsorted(column, [first, first + 4096])
+        has = np.zeros((len(ids), 4096), np.float32)
+        has[owner[low:high], column[low:high] - first] = 1
+        both += has @ has.T
+    linked = SLOPE * (sizes[:, None] + sizes - 2 * both) <= n[:, None] + n
+    np.fill_diagonal(linked, True)
+    near = np.arange(len(ids))
+    while True:
+        least = np.where(linked, near, len(ids)).min(axis=1)
+        if (least == near).all():
+            break
+        near = least
+    moved = near != np.arange(len(ids))
+    return pd.DataFrame({"a": ids[moved], "b": ids[near[moved]]})
 
 
-def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Jaccard distance of each pair ``(id, pivot)``, with ``linked`` decided in whole numbers."""
-    left = sets.withColumnRenamed("shingles", "x")
-    right = sets.select(F.col("id").alias("pivot"), F.col("shingles").alias("y"))
-    both = F.size(F.array_intersect("x", "y"))
-    shared = pairs.join(left, "id").join(right, "pivot").select("id", "pivot", both.alias("both"), (F.size("x") + F.size("y")).alias("sizes"))
-    union = F.col("sizes") - F.col("both")
-    return shared.select("id", "pivot", (1 - F.col("both") / union).alias("distance"), (100 * F.col("both") >= PERCENT * union).alias("linked"))
+def _difference(a: str, b: str) -> Column:
+    return F.concat(F.array_except(a, b), F.array_except(b, a))
+
+
+def _by_size(members: DataFrame, weight: Column) -> tuple[DataFrame, DataFrame]:
+    """``members`` of the regions that one task can compare, and of the larger ones; single members are left out."""
+    sizes = members.groupBy("region").agg(F.count("*").alias("members"), F.sum(weight).alias("weight")).where("members > 1")
+    small = (F.col("members") == 2) | ((F.col("members") <= MEMBERS) & (F.col("weight") <= SHINGLES))
+    sized = members.join(sizes.select("region", "members", small.alias("small")), "region")
+    return sized.where("small").drop("small", "members"), sized.where("NOT small").drop("small")
+
+
+def split_regions(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links ``(a, b)`` around the centre of each region, and the smaller regions that may hold further links.
+
+    ``members`` has region, its number of ``members``, set_id, n and items.  The centre holds each item that more
+    than half of the region has.  By the triangle inequality, members link when their distances to the centre
+    add up to little enough; the member nearest to the centre then links with both, so it stands for all such links.
+    Any other linked pair shares items that the centre lacks, or lacks the same ones.  A member left over therefore
+    meets, for as many of its items as needed, all members with that item in a region of less than half the size.
+    """
+    common = members.select("region", "members", F.explode("items").alias("item")).groupBy("region", "item")
+    common = common.agg(F.count("*").alias("times"), F.first("members").alias("members")).where("2 * times > members")
+    common = common.groupBy("region").agg(F.collect_list("item").alias("common"))
+    placed = members.join(common, "region", "left").withColumn("common", F.coalesce("common", F.array().cast("array<long>")))
+    placed = placed.select("region", "set_id", "n", _difference("items", "common").alias("items"))
+    placed = stored(placed.withColumn("excess", SLOPE * F.size("items") - F.col("n")), "placed")
+    nearest = placed.groupBy("region").agg(F.min(F.struct("excess", "set_id")).alias("nearest"))
+    placed = placed.join(nearest, "region").withColumn("over", F.col("excess") + F.col("nearest.excess"))
+    links = placed.where("over <= 0").select(F.col("set_id").alias("a"), F.col("nearest.set_id").alias("b"))
+    needed = F.ceil(F.col("over") / (2 * SLOPE)).cast("int")
+    probes = placed.where(F.col("over") > 0).where(F.size("items") >= needed)
+    probes = probes.select("region", F.explode(F.slice("items", F.lit(1), F.size("items") - needed + 1)).alias("item")).distinct()
+    meeting = placed.select("region", "set_id", F.explode("items").alias("item")).join(probes, ["region", "item"])
+    meeting = meeting.select("region", "set_id", F.xxhash64("region", "item").alias("next"))
+    shared = meeting.groupBy("next").agg(F.count("*").alias("times"), F.sum(F.xxhash64("set_id")).alias("who")).where("times > 1")
+    shared = shared.groupBy("times", "who").agg(F.min("next").alias("next")).select("next")
+    rest = meeting.join(shared, "next", "left_semi").join(placed.select("region", "set_id", "n", "items"), ["region", "set_id"])
+    return links, rest.select(F.col("next").alias("region"), "set_id", "n", "items")
 
 
 def region_links(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links ``(a, b)`` that connect all similar documents sharing a region; ``members`` holds ``(region, id)``.
+    """Links ``(a, b)`` that connect all similar sets sharing a region.
 
-    Each round picks pivots in every region and measures its members' distances to them.  Members then move to
-    regions of one distance band around the first pivot, a tenth wide, and also into the next band: by the triangle
-    inequality, documents within 0.1 of each other meet again.  Regions whose members are already connected end.
-    The number of pivots grows fourfold a round, so a region of unlike documents ends after few rounds.
+    ``members`` has region (named by its pivot, one of the members), set_id and n; ``sets`` has set_id and items.
     """
-    links, buckets = None, 1
-    width = 1 - PERCENT / 100
-    while True:
-        pivots = members.groupBy("region", F.pmod(F.xxhash64("id"), F.lit(buckets)).alias("bucket")).agg(F.min("id").alias("pivot"))
-        pivots = stored(pivots, "pivots")
-        pairs = members.join(pivots, "region").where("id <> pivot").select("id", "pivot").distinct()
-        measured = stored(_distances(pairs, sets), "distances")
-        found = measured.where("linked").select(F.col("id").alias("a"), F.col("pivot").alias("b"))
-        links = found if links is None else links.unionByName(found)
-        first = pivots.groupBy("region").agg(F.min("pivot").alias("pivot"))
-        rest = members.join(pivots.select("region", F.col("pivot").alias("id")), ["region", "id"], "left_anti")
-        band = F.floor(F.col("distance") / width + 1e-9)
-        rest = rest.join(first, "region").join(measured, ["id", "pivot"]).select(
-            "id", F.explode(F.array(band, band + 1)).alias("band"), "region"
-        )
-        rest = rest.join(components(links), "id", "left").select(
-            F.xxhash64("region", "band").alias("region"), "id", F.coalesce("component_id", "id").alias("part")
-        )
-        open_regions = rest.groupBy("region").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-        members = stored(rest.join(open_regions, "region", "left_semi").select("region", "id").distinct(), "members")
-        if members.isEmpty():
-            return links
-        buckets *= 4
+    compare = "a long, b long"
+    small, large = _by_size(members, F.col("n"))
+    links = stored(small.join(sets, "set_id").groupBy("region").applyInPandas(compare_region, compare), "links")
+    pivots = large.select("region").distinct().join(sets, F.col("region") == F.col("set_id")).select("region", F.col("items").alias("pivot"))
+    large = large.join(sets, "set_id").join(pivots, "region")
+    large = stored(large.select("region", "members", "set_id", "n", _difference("items", "pivot").alias("items")), "regions")
+    while not large.isEmpty():
+        found, rest = split_regions(large)
+        small, large = _by_size(stored(rest, "rest"), F.size("items"))
+        links = links.unionByName(stored(found, "links"))
+        links = links.unionByName(stored(small.groupBy("region").applyInPandas(compare_region, compare), "links"))
+        large = stored(large, "regions")
+    return links
 
 
 def ngram_join(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest doc_id reachable by links.
 
     Documents link when their sets of three-word shingles have a Jaccard similarity of 0.9 or more.  Equal sets are
-    first reduced to one representative.  Documents without words link with nothing; a row without doc_id has no
-    component of its own and takes that of equal texts.
+    first reduced to one.  Documents that share a seed meet in the region of a common pivot.  Documents without words
+    link with nothing; a row without doc_id has no component of its own and takes that of equal texts.
     """
     sketches = stored(docs.select("doc_id", "text").mapInPandas(
-        _sketch, "doc_id long, n_shingles long, print_a long, print_b long, seeds array<long>"
+        _sketch, "doc_id long, n_shingles long, set_id long, seeds array<long>"
     ), "sketches")
-    key = ["print_a", "print_b", "n_shingles"]
-    classes = stored(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*key).agg(
-        F.min("doc_id").alias("id"), F.count("*").alias("size"), F.first("seeds").alias("seeds")
-    ), "classes")
-    regions = classes.select("id", F.posexplode("seeds").alias("k", "seed")).select(F.xxhash64("k", "seed").alias("region"), "id")
-    shared = regions.groupBy("region").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    members = stored(regions.join(shared, "region", "left_semi").distinct(), "members")
-    wanted = members.select("id").distinct()
-    sets = docs.select(F.col("doc_id").alias("id"), "text").join(wanted, "id", "left_semi").mapInPandas(_sets, "id long, shingles array<long>")
-    links = region_links(members, stored(sets, "sets"))
-    named = classes.join(components(links), "id", "left").select(*key, F.coalesce("component_id", "id").alias("component_id"), "size")
-    named = named.where("size > 1 OR component_id IS NOT NULL")
-    return join_groups(sketches, named, key, F.col("doc_id")).select(
+    classes = sketches.where("set_id IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_id")
+    classes = stored(classes.agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("seeds").alias("seeds"), F.count("*").alias("size")), "classes")
+    seeded = classes.select("set_id", "n", F.explode("seeds").alias("seed"))
+    shared = seeded.groupBy("seed").agg(F.min("set_id").alias("region"), F.count("*").alias("times")).where("times > 1")
+    members = stored(seeded.join(shared, "seed").select("region", "set_id", "n").distinct(), "members")
+    wanted = classes.join(members.select("set_id").distinct(), "set_id", "left_semi").select("doc_id").distinct()
+    sets = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").select("text").mapInPandas(_sets, "set_id long, items array<long>")
+    links = region_links(members, stored(sets.dropDuplicates(["set_id"]), "sets"))
+    parts = classes.select("set_id", "doc_id", "size").join(components(links).withColumnRenamed("id", "set_id"), "set_id", "left")
+    parts = stored(parts.where("size > 1 OR component_id IS NOT NULL").withColumn("part", F.coalesce("component_id", "set_id")), "parts")
+    named = parts.groupBy("part").agg(F.min("doc_id").alias("component_id"))
+    named = parts.select("set_id", "part").join(named, "part").select("set_id", "component_id")
+    return join_groups(sketches, named, ["set_id"], F.col("doc_id")).select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
