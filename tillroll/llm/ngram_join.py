@@ -146,18 +146,18 @@ def split_regions(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     common = members.select("region", "members", F.explode("items").alias("item")).groupBy("region", "item")
     common = common.agg(F.count("*").alias("times"), F.first("members").alias("members")).where("2 * times > members")
     common = common.groupBy("region").agg(F.collect_list("item").alias("common"))
-    placed = members.join(common, "region", "left").withColumn("common", F.coalesce("common", F.array().cast("array<long>")))
+    placed = join_groups(members, common, ["region"], F.col("set_id")).withColumn("common", F.coalesce("common", F.array().cast("array<long>")))
     placed = placed.select("region", "set_id", "n", _difference("items", "common").alias("items"))
     placed = stored(placed.withColumn("excess", SLOPE * F.size("items") - F.col("n")), "placed")
     nearest = placed.groupBy("region").agg(F.min(F.struct("excess", "set_id")).alias("nearest"))
-    placed = placed.join(nearest, "region").withColumn("over", F.col("excess") + F.col("nearest.excess"))
+    placed = join_groups(placed, nearest, ["region"], F.col("set_id"), "inner").withColumn("over", F.col("excess") + F.col("nearest.excess"))
     links = placed.where("over <= 0").select(F.col("set_id").alias("a"), F.col("nearest.set_id").alias("b"))
     needed = F.ceil(F.col("over") / (2 * SLOPE)).cast("int")
     probes = placed.where(F.col("over") > 0).where(F.size("items") >= needed)
     probes = probes.select("region", F.explode(F.slice("items", F.lit(1), F.size("items") - needed + 1)).alias("item")).distinct()
     meeting = placed.select("region", "set_id", F.explode("items").alias("item")).join(probes, ["region", "item"])
     meeting = meeting.select("region", "set_id", F.xxhash64("region", "item").alias("next"))
-    shared = meeting.groupBy("next").agg(F.count("*").alias("times"), F.sum(F.xxhash64("set_id")).alias("who")).where("times > 1")
+    shared = meeting.groupBy("next").agg(F.count("*").alias("times"), F.bit_xor(F.xxhash64("set_id")).alias("who")).where("times > 1")
     shared = shared.groupBy("times", "who").agg(F.min("next").alias("next")).select("next")
     rest = meeting.join(shared, "next", "left_semi").join(placed.select("region", "set_id", "n", "items"), ["region", "set_id"])
     return links, rest.select(F.col("next").alias("region"), "set_id", "n", "items")
@@ -172,7 +172,7 @@ def region_links(members: DataFrame, sets: DataFrame) -> DataFrame:
     small, large = _by_size(members, F.col("n"))
     links = stored(small.join(sets, "set_id").groupBy("region").applyInPandas(compare_region, compare), "links")
     pivots = large.select("region").distinct().join(sets, F.col("region") == F.col("set_id")).select("region", F.col("items").alias("pivot"))
-    large = large.join(sets, "set_id").join(pivots, "region")
+    large = join_groups(large.join(sets, "set_id"), pivots, ["region"], F.col("set_id"), "inner")
     large = stored(large.select("region", "members", "set_id", "n", _difference("items", "pivot").alias("items")), "regions")
     while not large.isEmpty():
         found, rest = split_regions(large)
