@@ -50,8 +50,8 @@ def _featurise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(
             {
                 "toxic": batch.toxic,
-                "ids": [features(w) for w in words],
-                "swapped": [None if s is None else features(s) for s in swapped],
+                "ids": [features(w).astype(np.int32).tobytes() for w in words],
+                "swapped": [None if s is None else features(s).astype(np.int32).tobytes() for s in swapped],
             }
         )
 
@@ -68,15 +68,15 @@ def train(
     """
     chosen = marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     rows = docs.join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic")).mapInPandas(
-        _featurise, "toxic int, ids array<long>, swapped array<long>"
+        _featurise, "toxic int, ids binary, swapped binary"
     ).toPandas()
     y = rows.toxic.to_numpy(dtype=float)
     base = float(np.log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5)))
     y = y.astype(np.float32)
     if not 0 < y.sum() < len(y):
         return {-1: base}
-    row = np.repeat(np.arange(len(y)), [len(i) for i in rows.ids])
-    ids = np.concatenate(list(rows.ids)).astype(np.int64)
+    row = np.repeat(np.arange(len(y), dtype=np.int32), [len(i) // 4 for i in rows.ids])
+    ids = np.frombuffer(b"".join(rows.ids), np.int32)
     toxic = np.bincount(ids, y[row], BUCKETS)
     clean = np.bincount(ids, 1 - y[row], BUCKETS)
     ratio = np.log((toxic + 0.5) / (y.sum() + 1)) - np.log((clean + 0.5) / (len(y) - y.sum() + 1))
@@ -90,7 +90,7 @@ def train(
     pairs = [i for i, s in enumerate(rows.swapped) if s is not None]
     change = x[pairs].copy()
     for k, i in enumerate(pairs):
-        at = place[np.asarray(rows.swapped[i], np.int64)]
+        at = place[np.frombuffer(rows.swapped[i], np.int32)]
         change[k, at[at >= 0]] -= 1
     w, b = np.zeros(x.shape[1], np.float32), base
     m, v = np.zeros(x.shape[1] + 1), np.zeros(x.shape[1] + 1)
