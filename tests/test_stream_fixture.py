@@ -71,10 +71,8 @@ def test_dedup_within_watermark(spark, landing):
     stream = topic.read_topic_stream(spark, landing, max_per_trigger=1)
     q = sinks.append_to_table(ingest.ingest_without_redeliveries(stream), f"{run}/sales", f"{run}/ck")
     q.awaitTermination()
-    # The copy of 2 is dropped.  After batch 1 the watermark is 10:50, so 4
-    # (10:06, batch 2) is too late; 3 (10:05, batch 1) survives because the
-    # late filter uses the watermark of the previous batch.
-    assert _ids(spark.read.parquet(f"{run}/sales")) == [1, 2, 3, 5, 6]
+    # The copy of 2 is dropped; late sales stay.
+    assert _ids(spark.read.parquet(f"{run}/sales")) == [1, 2, 3, 4, 5, 6]
 
 
 def test_closed_hourly_counts(spark, landing):

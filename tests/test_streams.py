@@ -62,10 +62,17 @@ def test_rate_cap_bounds_every_batch(spark, folder):
 
 
 def test_stream_dedup_drops_only_copies(spark, folder):
-    deduped = streams.stream_dedup(spark, folder)
+    deduped = streams.stream_dedup(spark, folder, records_per_file=100)
+    wire = [c for c in deduped.columns if c != "ingested_at"]
     batch = _batch_decode(spark, folder)
-    assert deduped.count() <= batch.count()
-    assert deduped.count() >= batch.dropDuplicates([c for c in batch.columns if c != "ingested_at"]).count() * 0.9
+    assert deduped.count() < batch.count()
+    assert batch.select(wire).subtract(deduped.select(wire)).count() == 0
+
+
+def test_metrics_report_every_batch_of_a_long_run(spark, folder):
+    metrics = streams.stream_metrics(spark, folder, cap=2).collect()
+    assert len(metrics) > 100
+    assert sum(m.rows_read for m in metrics) == tables.load(spark, folder, "sale_messages").count()
 
 
 def test_stream_kpis_close_to_exact(spark, folder):

@@ -27,6 +27,7 @@ def test_decode_good_message(spark):
 def test_bad_messages_become_rows(spark):
     # Malformed payloads made up for the test.
     bad = [b"", b"{}", b"garbage", b'[{"vente_id": 1}]', b'{"vente_id": 1', b'{"vente_id": 1} junk']
+    bad += [b'{"vente_id": 1} {"vente_id": 2}', b'{"vente_id": 1}, {"vente_id": 2}', b'{"vente_id": 1}junk}', b"{'vente_id': 1}"]
     rows = _decode(spark, bad)
     assert len(rows) == len(bad)
     for r in rows.values():
@@ -40,6 +41,19 @@ def test_mistyped_fields_are_null_on_their_own(spark):
     assert str(r.sale_date) == "2024-03-01"
 
 
+def test_amount_text_is_a_plain_number(spark):
+    rows = _decode(spark, [b'{"montant": "25,80"}', b'{"montant": 25.805}', b'{"montant": true}', b'{"montant": 1e2}'])
+    assert [rows[i].amount for i in range(4)] == [None, D("25.81"), None, D("100.00")]
+
+
+def test_validation_wants_exactly_one_object(spark):
+    # Malformed payloads made up for the test.
+    bad = [GOOD + b" " + GOOD, GOOD + b", " + GOOD, GOOD + b"junk}", b"{'vente_id': 1}"]
+    rows = spark.createDataFrame(list(enumerate([*bad, GOOD])), "msg_offset long, payload binary")
+    reasons = {r.msg_offset: r.reason for r in messages.with_rejection_reason(rows).collect()}
+    assert reasons == {0: "not_json", 1: "not_json", 2: "not_json", 3: "not_json", 4: None}
+
+
 def test_timestamps_and_day_keys(spark):
     payloads = [
         b'{"timestamp": "2026-10-01 10:00:00Z"}',

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tillroll.schema import WIRE_KEYS, WIRE_SCHEMA
+from tillroll.schema import MONEY, WIRE_KEYS, WIRE_SCHEMA
 
 # Timestamp text accepted on the wire: ISO-8601 date, 'T' or space, time with up
 # to 6 fraction digits, then optionally 'Z' or a +HH:MM / +HHMM offset, and
@@ -35,13 +36,23 @@ def is_object_text(text: Column) -> Column:
     return F.coalesce(text.rlike(OBJECT_TEXT), F.lit(False))
 
 
+def as_array(text: Column) -> Column:
+    """The text between brackets: a JSON array of one element when the text is one JSON value."""
+    return F.concat(F.lit("["), text, F.lit("]"))
+
+
 def decode_json(text: Column) -> Column:
     """Parse a sale object against the fixed 11-key wire schema (unknown keys ignored).
 
-    Text that is not one JSON object (an array, a bare value, trailing junk)
-    gives NULL, so every wire field of that message is NULL.
+    Text that is not exactly one JSON object (an array, a bare value, a second
+    object, trailing junk) gives NULL, so every wire field of that message is
+    NULL.  The text is read as the only element of an array, which shows what
+    follows the object.
     """
-    return F.when(is_object_text(text), F.from_json(text, WIRE_SCHEMA, {"mode": "PERMISSIVE"}))
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    records = F.from_json(as_array(text), T.ArrayType(WIRE_SCHEMA), options)
+    single = F.get(F.filter(F.array(records), lambda r: F.size(r) == 1), F.lit(0))
+    return F.when(is_object_text(text), F.get(single, F.lit(0)))
 
 
 def parse_event_time(raw: Column) -> Column:
@@ -90,6 +101,8 @@ def record_fields(rec: Column) -> list[Column]:
             columns.append(parse_event_time(raw_time).alias(name))
         elif name in ("sale_id", "customer_id", "product_id"):
             columns.append(rec[key].cast("bigint").alias(name))
+        elif name == "amount":
+            columns.append(rec[key].try_cast(MONEY).alias(name))
         else:
             columns.append(rec[key].alias(name))
     columns.append(day_key(raw_time).alias("sale_date"))

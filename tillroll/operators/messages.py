@@ -70,7 +70,9 @@ def with_rejection_reason(messages: DataFrame) -> DataFrame:
         F.is_valid_utf8(F.col("payload").cast("string")).alias("_utf8"),
         wire.payload_text(F.col("payload")).alias("_text"),
     )
-    parsed = texts.withColumn("_doc", F.when(wire.is_object_text(F.col("_text")), F.try_parse_json(F.col("_text"))))
+    parsed = texts.withColumn("_all", F.when(wire.is_object_text(F.col("_text")), F.try_parse_json(wire.as_array(F.col("_text")))))
+    single = F.variant_get("_all", "$[1]", "variant").isNull()
+    parsed = parsed.withColumn("_doc", F.when(single, F.variant_get("_all", "$[0]", "variant")))
     extracted = parsed.select(
         "*",
         F.coalesce(F.schema_of_variant("_doc").startswith("OBJECT"), F.lit(False)).alias("_object"),

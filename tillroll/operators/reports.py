@@ -110,8 +110,8 @@ def overall_metrics(sales: DataFrame) -> DataFrame:
     return sales.agg(
         F.count(F.lit(1)).alias("transactions"),
         F.sum("amount").alias("revenue"),
-        distinct_with_null(F.col("customer_id")).alias("customers"),
-        distinct_with_null(F.col("country")).alias("countries"),
+        F.coalesce(distinct_with_null(F.col("customer_id")), F.lit(0)).cast("bigint").alias("customers"),
+        F.coalesce(distinct_with_null(F.col("country")), F.lit(0)).cast("bigint").alias("countries"),
         exact_mean(F.sum("amount"), F.count("amount")).alias("mean_amount"),
     )
 
@@ -123,8 +123,8 @@ def overall_statistics(sales: DataFrame) -> DataFrame:
         F.sum("amount").alias("revenue"),
         exact_mean(F.sum("amount"), F.count("amount")).alias("mean_amount"),
         F.sum("quantity").cast("bigint").alias("units"),
-        distinct_with_null(F.col("customer_id")).alias("customers"),
-        distinct_with_null(F.col("country")).alias("countries"),
+        F.coalesce(distinct_with_null(F.col("customer_id")), F.lit(0)).cast("bigint").alias("customers"),
+        F.coalesce(distinct_with_null(F.col("country")), F.lit(0)).cast("bigint").alias("countries"),
     )
 
 
@@ -144,17 +144,18 @@ def distinct_counts(sales: DataFrame, columns: list[str] = DESCRIPTIVE_COLUMNS)
 
     The columns are unpivoted into (column, value) pairs and deduplicated with
     one aggregation, instead of one distinct-count expansion per column; every
-    task removes its own duplicates before the shuffle.
+    task removes its own duplicates before the shuffle.  An empty table has 0
+    distinct values in every column.
     """
     pairs = sales.select(
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])
         ).alias("pair")
     ).select("pair.column_name", "pair.value")
-    return (
-        pairs.distinct()
-        .groupBy("column_name")
-        .agg(F.count(F.lit(1)).alias("distinct_values"))
+    counts = pairs.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
+    names = sales.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(counts, "column_name", "left").select(
+        "column_name", F.coalesce("distinct_values", F.lit(0)).alias("distinct_values")
     )
 
 

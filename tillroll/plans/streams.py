@@ -86,8 +86,13 @@ def stream_rate_limit(spark: SparkSession, folder: str, cap: int = 1000) -> Data
 
 def stream_metrics(spark: SparkSession, folder: str, cap: int = 1000) -> DataFrame:
     """Rows read, rows written and write time of each micro-batch of a capped ingest."""
-    _, query = _capped_ingest(spark, folder, cap, "stream-metrics")
-    return ingest.batch_metrics(spark, query.recentProgress)
+    log = ingest.BatchLog()
+    spark.streams.addListener(log)
+    try:
+        _, query = _capped_ingest(spark, folder, cap, "stream-metrics")
+        return ingest.batch_metrics(spark, log.reports(query))
+    finally:
+        spark.streams.removeListener(log)
 
 
 def stream_dedup(spark: SparkSession, folder: str, records_per_file: int | None = None) -> DataFrame:

@@ -18,8 +18,8 @@ from tillroll.sources import tables
 
 
 def _topic_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored topic records, spread over all cores for payload parsing."""
-    return tables.spread(tables.load(spark, folder, "sale_messages"))
+    """The stored topic records."""
+    return tables.load(spark, folder, "sale_messages")
 
 
 def dedup_sales(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,8 @@ WIRE_KEYS = [
     ("segment", "segment"),
 ]
 
-# Types used to read each wire key; ids and quantity are 32-bit JSON integers.
+# Types used to read each wire key; ids and quantity are 32-bit JSON integers.  The amount is read as text and
+# cast afterwards, since the JSON reader would take "25,80" for 2580.
 WIRE_SCHEMA = T.StructType(
     [
         T.StructField("vente_id", T.IntegerType()),
@@ -33,7 +34,7 @@ WIRE_SCHEMA = T.StructType(
         T.StructField("produit_id", T.IntegerType()),
         T.StructField("timestamp", T.StringType()),
         T.StructField("quantite", T.IntegerType()),
-        T.StructField("montant", MONEY),
+        T.StructField("montant", T.StringType()),
         T.StructField("client_nom", T.StringType()),
         T.StructField("produit_nom", T.StringType()),
         T.StructField("categorie", T.StringType()),

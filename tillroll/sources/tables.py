@@ -201,19 +201,6 @@ def table_counts(spark: SparkSession, locations: dict[str, str], fmt: str = "par
     return result
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a DataFrame over all cores when it arrives in fewer splits than there are cores.
-
-    Meant for CPU-heavy per-row work (parsing payloads) over inputs stored in
-    few large row groups.  A large input already has more splits than the
-    cluster has cores and is returned unchanged, so no shuffle is added there.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def write_sales_by_day(sales: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write sales partitioned by ``sale_date``, clustered so each task writes few days.
 

@@ -81,10 +81,9 @@ def keep_current(
         return _with_trigger(writer, trigger).start()
 
 
-def stop_after_first_commit(query: StreamingQuery, poll_seconds: float = 0.02, timeout_seconds: float = 600) -> int:
+def stop_after_first_commit(query: StreamingQuery, poll_seconds: float = 0.02) -> int:
     """Stop a running query as soon as one micro-batch has committed; returns batches seen."""
-    deadline = time.monotonic() + timeout_seconds
-    while query.isActive and time.monotonic() < deadline:
+    while query.isActive:
         if query.lastProgress is not None:
             break
         time.sleep(poll_seconds)
