@@ -38,6 +38,23 @@ def test_ngram_join_matches_all_pairs(docs):
     assert [got[i].n_shingles for i in (1, 3, 5, 7, 8)] == [198, 199, 0, 1, 1]
 
 
+def test_ngram_join_of_a_large_region_matches_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "MEMBERS", 2)
+    rng = np.random.default_rng(5)
+    texts = []
+    for i in range(40):
+        words = WORDS.split()[:120]
+        for k in rng.integers(0, 120, i % 5):
+            words[k] = f"edit{i}x{k}"
+        texts.append(" ".join(words))
+    sets = [{tuple(w[i : i + 3]) for i in range(len(w) - 2)} for w in map(str.split, texts)]
+    want = list(range(40))
+    for _ in want:
+        want = [min(want[j] for j in range(40) if 100 * len(sets[i] & sets[j]) >= 90 * len(sets[i] | sets[j])) for i in range(40)]
+    got = ngram_join.ngram_join(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(want))
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert exact_dedup.exact_dedup(none).count() == 0
