@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tillroll.llm import bpe, cover_tree, exact_dedup, licenses, main_text, ngram_join, packing, perspectives, toxicity, url_filter
 
 DOCS = "doc_id long, text string, _salt string"
@@ -55,6 +56,16 @@ def test_ngram_join_of_a_large_region_matches_all_pairs(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in got} == dict(enumerate(want))
 
 
+def test_the_pipeline_drops_near_copies_from_0_8_of_five_word_shingles_on(spark):
+    words = WORDS.split()
+    # 196 shingles of five words: each edit well inside the text changes five of them.
+    edited = {i: [f"edit{i}x{k}" if k % 20 == 10 and k < 20 * edits else w for k, w in enumerate(words)] for i, edits in ((2, 4), (3, 5))}
+    docs = spark.createDataFrame([(1, WORDS), *((i, " ".join(w)) for i, w in edited.items())], "doc_id long, text string")
+    # 176 of 216 (0.81) are shared with the first text, 171 of 221 (0.77) are not enough; the edited texts share less.
+    assert sorted(r.doc_id for r in corpus_pipeline.near_dedup(spark, docs, "").collect()) == [1, 3]
+    assert ngram_join.keep_one_of_each(docs).count() == 3
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert exact_dedup.exact_dedup(none).count() == 0

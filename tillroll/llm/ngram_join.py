@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -12,16 +14,14 @@ from pyspark.sql import functions as F
 from tillroll.llm.common import components, join_groups, stored
 from tillroll.sources.tables import load
 
-SHINGLE = 3
-#: Sets link from a Jaccard similarity of 0.9 on: when 19 times their symmetric difference is at most their sizes' sum.
-SLOPE = 19
-#: Seeds per document and min-hashes in each.  Two linked documents share no seed with probability below 1e-9.
-SEEDS, HASHES = 20, 4
+#: Words in a shingle, and the Jaccard similarity from which on two sets of shingles link, unless given.
+SHINGLE, SIMILARITY = 3, 0.9
+#: Min-hashes in each seed, and the probability that two linked documents share no seed.
+HASHES, MISS = 4, 1e-9
 #: A region of at most so many members and shingles is compared in one task; larger ones are split.
 MEMBERS, SHINGLES = 256, 2_000_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_FACTORS = np.random.default_rng(7).integers(1, 2**63, SEEDS * HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
 _STEP = 0x5851F42D4C957F2D
 
@@ -31,6 +31,18 @@ def _scramble(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def slope(similarity: float) -> tuple[int, int]:
+    """``(p, q)`` such that sets link when p times their symmetric difference is at most q times their sizes' sum."""
+    least = Fraction(str(similarity))
+    return ((1 + least) / (1 - least)).as_integer_ratio()
+
+
+def seed_factors(similarity: float) -> np.ndarray:
+    """Factors of as many hash functions as it takes to miss a link at ``similarity`` with probability ``MISS`` at most."""
+    count = math.ceil(math.log(MISS) / math.log(1 - similarity**HASHES))
+    return np.random.default_rng(7).integers(1, 2**63, count * HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
 def word_hashes(text: str | None) -> np.ndarray:
     """A 64-bit hash of each word of ``text``, A-Z lower-cased, words parted by ASCII white space."""
     raw = np.frombuffer((text or "").encode("utf-8", "replace").lower(), np.uint8)
@@ -46,12 +58,12 @@ def word_hashes(text: str | None) -> np.ndarray:
     return _scramble(np.add.reduceat(values, firsts))
 
 
-def shingles(text: str | None) -> np.ndarray:
-    """Sorted distinct hashes of the three-word shingles; a shorter text is one shingle, one without words none."""
+def shingles(text: str | None, length: int = SHINGLE) -> np.ndarray:
+    """Sorted distinct hashes of the shingles of ``length`` words; a shorter text is one shingle, one without words none."""
     words = word_hashes(text)
     if len(words) == 0:
         return words
-    n = min(SHINGLE, len(words))
+    n = min(length, len(words))
     total = np.full(len(words) - n + 1, n, np.uint64)
     for i in range(n):
         total = _scramble(total * _MIX + words[i : len(words) - n + 1 + i])
@@ -63,35 +75,35 @@ def set_id(s: np.ndarray) -> int:
     return int(_scramble(_scramble(s ^ _MIX).sum(keepdims=True) + np.uint64(len(s))).view(np.int64)[0])
 
 
-def seeds(s: np.ndarray) -> np.ndarray:
+def seeds(s: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """The set's seeds: each combines the least values of its shingles under several hash functions."""
-    least = np.min([(s[i : i + 1024, None] * _FACTORS).min(axis=0) for i in range(0, len(s), 1024)], axis=0)
-    total = np.arange(SEEDS, dtype=np.uint64)
-    for column in least.reshape(SEEDS, HASHES).T:
+    least = np.min([(s[i : i + 1024, None] * factors).min(axis=0) for i in range(0, len(s), 1024)], axis=0)
+    total = np.arange(len(factors) // HASHES, dtype=np.uint64)
+    for column in least.reshape(-1, HASHES).T:
         total = _scramble(total * _MIX + column)
     return total.view(np.int64)
 
 
-def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _sketch(batches: Iterator[pd.DataFrame], length: int, factors: np.ndarray) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        sets = [shingles(t) for t in batch.text]
+        sets = [shingles(t, length) for t in batch.text]
         yield pd.DataFrame(
             {
                 "doc_id": batch.doc_id.astype("Int64"),
                 "n_shingles": [len(s) for s in sets],
                 "set_id": pd.array([set_id(s) if len(s) else None for s in sets], "Int64"),
-                "seeds": [seeds(s) if len(s) else None for s in sets],
+                "seeds": [seeds(s, factors) if len(s) else None for s in sets],
             }
         )
 
 
-def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _sets(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        sets = [shingles(t) for t in batch.text]
+        sets = [shingles(t, length) for t in batch.text]
         yield pd.DataFrame({"set_id": [set_id(s) for s in sets], "items": [s.view(np.int64) for s in sets]})
 
 
-def compare_region(rows: pd.DataFrame) -> pd.DataFrame:
+def compare_region(rows: pd.DataFrame, similarity: float) -> pd.DataFrame:
     """Compare all members (set_id, n, items) of one region; per linked member ``a`` a member ``b`` of its component.
 
     ``items`` may be the sets themselves or their differences from one common set: both have the same differences.
@@ -110,7 +122,8 @@ def compare_region(rows: pd.DataFrame) -> pd.DataFrame:
         has = np.zeros((len(ids), 4096), np.float32)
         has[owner[low:high], column[low:high] - first] = 1
         both += has @ has.T
-    linked = SLOPE * (sizes[:, None] + sizes - 2 * both) <= n[:, None] + n
+    p, q = slope(similarity)
+    linked = p * (sizes[:, None] + sizes - 2 * both) <= q * (n[:, None] + n)
     np.fill_diagonal(linked, True)
     near = np.arange(len(ids))
     while True:
@@ -134,7 +147,7 @@ def _by_size(members: DataFrame, weight: Column) -> tuple[DataFrame, DataFrame]:
     return sized.where("small").drop("small", "members"), sized.where("NOT small").drop("small")
 
 
-def split_regions(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_regions(members: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
     """Links ``(a, b)`` around the centre of each region, and the smaller regions that may hold further links.
 
     ``members`` has region, its number of ``members``, set_id, n and items.  The centre holds each item that more
@@ -143,16 +156,17 @@ def split_regions(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     Any other linked pair shares items that the centre lacks, or lacks the same ones.  A member left over therefore
     meets, for as many of its items as needed, all members with that item in a region of less than half the size.
     """
+    p, q = slope(similarity)
     common = members.select("region", "members", F.explode("items").alias("item")).groupBy("region", "item")
     common = common.agg(F.count("*").alias("times"), F.first("members").alias("members")).where("2 * times > members")
     common = common.groupBy("region").agg(F.collect_list("item").alias("common"))
     placed = join_groups(members, common, ["region"], F.col("set_id")).withColumn("common", F.coalesce("common", F.array().cast("array<long>")))
     placed = placed.select("region", "set_id", "n", _difference("items", "common").alias("items"))
-    placed = stored(placed.withColumn("excess", SLOPE * F.size("items") - F.col("n")), "placed")
+    placed = stored(placed.withColumn("excess", p * F.size("items") - q * F.col("n")), "placed")
     nearest = placed.groupBy("region").agg(F.min(F.struct("excess", "set_id")).alias("nearest"))
     placed = join_groups(placed, nearest, ["region"], F.col("set_id"), "inner").withColumn("over", F.col("excess") + F.col("nearest.excess"))
     links = placed.where("over <= 0").select(F.col("set_id").alias("a"), F.col("nearest.set_id").alias("b"))
-    needed = F.ceil(F.col("over") / (2 * SLOPE)).cast("int")
+    needed = F.ceil(F.col("over") / (2 * p)).cast("int")
     probes = placed.where(F.col("over") > 0).where(F.size("items") >= needed)
     probes = probes.select("region", F.explode(F.slice("items", F.lit(1), F.size("items") - needed + 1)).alias("item")).distinct()
     meeting = placed.select("region", "set_id", F.explode("items").alias("item")).join(probes, ["region", "item"])
@@ -163,35 +177,37 @@ def split_regions(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     return links, rest.select(F.col("next").alias("region"), "set_id", "n", "items")
 
 
-def region_links(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links ``(a, b)`` that connect all similar sets sharing a region.
+def region_links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links ``(a, b)`` that connect all sets of at least ``similarity`` sharing a region.
 
     ``members`` has region (named by its pivot, one of the members), set_id and n; ``sets`` has set_id and items.
     """
-    compare = "a long, b long"
+    def compared(regions: DataFrame) -> DataFrame:
+        return stored(regions.groupBy("region").applyInPandas(lambda rows: compare_region(rows, similarity), "a long, b long"), "links")
+
     small, large = _by_size(members, F.col("n"))
-    links = stored(small.join(sets, "set_id").groupBy("region").applyInPandas(compare_region, compare), "links")
+    links = compared(small.join(sets, "set_id"))
     pivots = large.select("region").distinct().join(sets, F.col("region") == F.col("set_id")).select("region", F.col("items").alias("pivot"))
     large = join_groups(large.join(sets, "set_id"), pivots, ["region"], F.col("set_id"), "inner")
     large = stored(large.select("region", "members", "set_id", "n", _difference("items", "pivot").alias("items")), "regions")
     while not large.isEmpty():
-        found, rest = split_regions(large)
+        found, rest = split_regions(large, similarity)
         small, large = _by_size(stored(rest, "rest"), F.size("items"))
-        links = links.unionByName(stored(found, "links"))
-        links = links.unionByName(stored(small.groupBy("region").applyInPandas(compare_region, compare), "links"))
+        links = links.unionByName(stored(found, "links")).unionByName(compared(small))
         large = stored(large, "regions")
     return links
 
 
-def ngram_join(docs: DataFrame) -> DataFrame:
+def ngram_join(docs: DataFrame, length: int = SHINGLE, similarity: float = SIMILARITY) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest doc_id reachable by links.
 
-    Documents link when their sets of three-word shingles have a Jaccard similarity of 0.9 or more.  Equal sets are
-    first reduced to one.  Documents that share a seed meet in the region of a common pivot.  Documents without words
+    Documents link when their sets of shingles of ``length`` words have a Jaccard similarity of ``similarity`` or more,
+    which must be above 0 and below 1.  Equal sets are first reduced to one.  Documents that share a seed meet in the region of a common pivot.  Documents without words
     link with nothing; a row without doc_id has no component of its own and takes that of equal texts.
     """
+    factors = seed_factors(similarity)
     sketches = stored(docs.select("doc_id", "text").mapInPandas(
-        _sketch, "doc_id long, n_shingles long, set_id long, seeds array<long>"
+        lambda batches: _sketch(batches, length, factors), "doc_id long, n_shingles long, set_id long, seeds array<long>"
     ), "sketches")
     classes = sketches.where("set_id IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_id")
     classes = stored(classes.agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("seeds").alias("seeds"), F.count("*").alias("size")), "classes")
@@ -199,8 +215,9 @@ def ngram_join(docs: DataFrame) -> DataFrame:
     shared = seeded.groupBy("seed").agg(F.min("set_id").alias("region"), F.count("*").alias("times")).where("times > 1")
     members = stored(seeded.join(shared, "seed").select("region", "set_id", "n").distinct(), "members")
     wanted = classes.join(members.select("set_id").distinct(), "set_id", "left_semi").select("doc_id").distinct()
-    sets = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").select("text").mapInPandas(_sets, "set_id long, items array<long>")
-    links = region_links(members, stored(sets.dropDuplicates(["set_id"]), "sets"))
+    sets = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").select("text")
+    sets = sets.mapInPandas(lambda batches: _sets(batches, length), "set_id long, items array<long>")
+    links = region_links(members, stored(sets.dropDuplicates(["set_id"]), "sets"), similarity)
     parts = classes.select("set_id", "doc_id", "size").join(components(links).withColumnRenamed("id", "set_id"), "set_id", "left")
     parts = stored(parts.where("size > 1 OR component_id IS NOT NULL").withColumn("part", F.coalesce("component_id", "set_id")), "parts")
     named = parts.groupBy("part").agg(F.min("doc_id").alias("component_id"))
@@ -210,9 +227,9 @@ def ngram_join(docs: DataFrame) -> DataFrame:
     )
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, length: int = SHINGLE, similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` with one document, that of the smallest doc_id, of each group of near duplicates."""
-    dropped = stored(ngram_join(docs).where("component_id <> doc_id").select("doc_id").distinct(), "near")
+    dropped = stored(ngram_join(docs, length, similarity).where("component_id <> doc_id").select("doc_id").distinct(), "near")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
