@@ -120,6 +120,15 @@ def test_main_text():
     assert main_text.main_text(None) == main_text.main_text("<nav>a</nav>") == ""
 
 
+def test_main_text_keeps_all_sections_of_an_article():
+    long, short = "One, two, three, four. " * 30, "Five, six, seven. " * 20
+    parts = f"<h1>Head</h1><section><p>{long}</p><p>{long}</p></section><blockquote><p>Quote</p></blockquote><section><h2>Next</h2><p>{short}</p></section>"
+    want = " ".join(f"Head {long} {long} Quote Next {short}".split())
+    assert main_text.main_text(f"<body><div><a>Menu</a></div><article>{parts}</article><div><p>Far, away.</p></div></body>") == want
+    assert main_text.main_text(f"<body><div><a>Menu</a></div><div>{parts}</div></body>") == want
+    assert main_text.main_text(f"<body><div><a>Menu</a></div>{parts}</body>") == want
+
+
 def test_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(40, 8))

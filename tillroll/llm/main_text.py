@@ -25,16 +25,22 @@ NOTICE = re.compile(
     r"promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)($|[\s_-])",
     re.I,
 )
+#: Elements that can hold a whole article; others only hold parts of one.
+HOLDERS = {"html", "body", "main", "article", "section", "div", "td"}
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
 
 
+#: A text block: its tag path, the elements above it and its text.
+Block = tuple[str, tuple[int, ...], str]
+
+
 class Blocks(HTMLParser):
     """Collects the text blocks of a page, each with its tag path, the elements above it and whether it may be content."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.stack: list[tuple[str, int, bool]] = []
-        self.blocks: list[tuple[str, tuple[int, ...], str]] = []
+        self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.count = 0
 
@@ -84,8 +90,8 @@ def main_text(html: str | None) -> str:
     """Text of the page's content nodes, blocks joined by one space; empty when there are none.
 
     For each tag path, text length and punctuation per node are summed, smoothed over neighbouring blocks and
-    multiplied.  Paths that reach the mean score are content; the smallest element that holds most of their text is
-    the article, and all its blocks are returned, short ones too.
+    multiplied.  Blocks that reach the mean score are content; the article is the smallest element that holds them
+    all, and all its blocks are returned, short ones too.
     """
     page = Blocks()
     page.feed(html or "")
@@ -104,22 +110,32 @@ def main_text(html: str | None) -> str:
     smooth = [sum(raw[max(0, i - 1) : i + 2]) / len(raw[max(0, i - 1) : i + 2]) for i in range(len(raw))]
     fused = [r * s for r, s in zip(raw, smooth)]
     bar = sum(fused) / len(fused)
-    weight: dict[int, int] = defaultdict(int)
-    total = 0
-    for score, (_, above, text) in zip(fused, page.blocks):
-        if score >= bar * (1 - 1e-9):
-            total += len(text)
-            for node in above:
-                weight[node] += len(text)
-    holders = [node for node, size in weight.items() if 2 * size > total]
-    single = {above[-1] for _, above, _ in page.blocks if above and above[-1] in holders and page_leaf(page.blocks, above[-1])}
-    article = max((n for n in holders if n not in single), default=None)
-    return " ".join(text for _, above, text in page.blocks if article is None or article in above)
-
-
-def page_leaf(blocks: list[tuple[str, tuple[int, ...], str]], node: int) -> bool:
-    """Whether ``node`` is a paragraph-like element: it holds text itself and is no section of the page."""
-    return any(above and above[-1] == node and path.rsplit("/", 1)[-1] not in ("article", "main", "section", "div", "body") for path, above, _ in blocks)
+    content = [block for score, block in zip(fused, page.blocks) if score >= bar * (1 - 1e-9)]
+    return " ".join(text for _, _, text in article_blocks(page.blocks, content))
+
+
+def article_blocks(blocks: list[Block], content: list[Block]) -> list[Block]:
+    """Those of ``blocks`` that belong to the article of the ``content`` blocks.
+
+    Content outside every article and main element counts only if it is most of the content.  The article is the
+    smallest element that holds all content, or the article or main element around it.  If that is the whole page,
+    sections with neither content nor a heading are left out.
+    """
+    marked = [block for block in content if {"article", "main"} & set(block[0].split("/"))]
+    if 2 * sum(len(text) for _, _, text in marked) > sum(len(text) for _, _, text in content):
+        content = marked
+    path, above, _ = content[0]
+    tags = path.split("/") if path else []
+    depth = next((i for i, nodes in enumerate(zip(*(nodes for _, nodes, _ in content))) if len(set(nodes)) > 1), min(len(nodes) for _, nodes, _ in content))
+    while depth and tags[depth - 1] not in HOLDERS:
+        depth -= 1
+    depth = next((tags.index(tag, 0, depth) + 1 for tag in ("article", "main") if tag in tags[:depth]), depth)
+    inside = [block for block in blocks if block[1][:depth] == above[:depth]]
+    if depth and tags[depth - 1] not in ("html", "body"):
+        return inside
+    full = {nodes[depth] for _, nodes, _ in content if len(nodes) > depth}
+    full |= {nodes[depth] for path, nodes, _ in inside if len(nodes) > depth and re.search(r"/h[1-6](/|$)", "/" + path)}
+    return [b for b in inside if len(b[1]) == depth or b[1][depth] in full or b[0].split("/")[depth] not in HOLDERS]
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
