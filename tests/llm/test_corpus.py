@@ -129,6 +129,20 @@ def test_main_text_keeps_all_sections_of_an_article():
     assert main_text.main_text(f"<body><div><a>Menu</a></div>{parts}</body>") == want
 
 
+@pytest.mark.parametrize("name", ["layout with-sidebar", "no-sidebar", "menu share"])
+def test_main_text_inside_a_wrapper_named_like_a_notice(name):
+    text, aside = "One, two, three, four. " * 20, "<div class='sidebar'><p>Aside, here.</p></div>"
+    comments = "<div id='comments'><article><p>Me, too!</p></article><article><p>Not, me!</p></article></div>"
+    want = f"Head {text}".strip()
+    for page in (
+        f"<div class='{name}'>{aside}<article><h1>Head</h1><p>{text}</p></article>{comments}</div>",
+        f"<main><div class='{name}'>{aside}<h1>Head</h1><p>{text}</p></div></main>",
+        f"<article><h1>Head</h1><div class='{name}'><p>{text}</p>{aside}</div></article>{comments}",
+        f"<div class='{name}'>{aside}<h1>Head</h1><p>{text}</p></div>",
+    ):
+        assert main_text.main_text(f"<body>{page}</body>") == want
+
+
 def test_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(40, 8))

@@ -35,21 +35,59 @@ Block = tuple[str, tuple[int, ...], str]
 
 
 class Blocks(HTMLParser):
-    """Collects the text blocks of a page, each with its tag path, the elements above it and whether it may be content."""
+    """Collects the text blocks of a page, each with its tag path and the elements above it.
+
+    Text in elements that never hold the main text is left out at once.  Which elements named like a notice are left
+    out is known only at the end: such a name may also be that of a wrapper around the whole page.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.stack: list[tuple[str, int, bool]] = []
-        self.blocks: list[Block] = []
-        self.parts: list[str] = []
+        self.found: list[tuple[str, tuple[int, ...], list[tuple[str, tuple[int, ...]]]]] = []
+        self.parts: list[tuple[str, tuple[int, ...]]] = []
+        self.notices: set[int] = set()
+        self.articles: dict[int, str] = {}
         self.count = 0
 
     def flush(self) -> None:
-        text = " ".join("".join(self.parts).split())
-        self.parts = []
-        if text:
+        if self.parts:
             above = [e for e in self.stack if e[0] not in INLINE]
-            self.blocks.append(("/".join(e[0] for e in above), tuple(e[1] for e in above), text))
+            self.found.append(("/".join(e[0] for e in above), tuple(e[1] for e in above), self.parts))
+            self.parts = []
+
+    def blocks(self) -> list[Block]:
+        """The blocks with text outside notices.
+
+        An element named like a notice is one unless it holds the page's core or most of the core's text.  The core is
+        the article element with the most text, or else the main element, if it has a quarter of the page's text.
+        """
+        size: dict[int, int] = defaultdict(int)
+        total = 0
+        for _, _, parts in self.found:
+            for text, nodes in parts:
+                n = len("".join(text.split()))
+                total += n
+                for node in nodes:
+                    size[node] += n
+        large = [node for node in self.articles if 4 * size[node] >= total > 0]
+        core = max(large, key=lambda node: (self.articles[node] == "article", size[node]), default=None)
+        shared: dict[int, int] = defaultdict(int)
+        around: set[int] = set()
+        for _, _, parts in self.found:
+            for text, nodes in parts:
+                if core is None or core in nodes:
+                    around.update(nodes[: nodes.index(core)] if core else ())
+                    for node in nodes:
+                        shared[node] += len("".join(text.split()))
+        most = size[core] if core else total
+        hidden = {node for node in self.notices if node not in around and 2 * shared[node] <= most}
+        blocks = []
+        for path, above, parts in self.found:
+            text = " ".join("".join(text for text, nodes in parts if hidden.isdisjoint(nodes)).split())
+            if text:
+                blocks.append((path, above, text))
+        return blocks
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -60,8 +98,12 @@ class Blocks(HTMLParser):
             self.close_open(tag)
         marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         in_article = any(e[0] in ("article", "main") for e in self.stack)
-        hidden = tag in OUTSIDE or (tag == "header" and not in_article) or (tag not in ("html", "body", "article", "main") and bool(NOTICE.search(marks)))
+        hidden = tag in OUTSIDE or (tag == "header" and not in_article)
         self.count += 1
+        if tag in ("article", "main"):
+            self.articles[self.count] = tag
+        elif tag not in ("html", "body") and NOTICE.search(marks):
+            self.notices.add(self.count)
         self.stack.append((tag, self.count, hidden or bool(self.stack and self.stack[-1][2])))
 
     def close_open(self, tag: str) -> None:
@@ -83,7 +125,7 @@ class Blocks(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not (self.stack and self.stack[-1][2]):
-            self.parts.append(data)
+            self.parts.append((data, tuple(e[1] for e in self.stack)))
 
 
 def main_text(html: str | None) -> str:
@@ -97,21 +139,22 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.flush()
-    if not page.blocks:
+    blocks = page.blocks()
+    if not blocks:
         return ""
     length: dict[str, int] = defaultdict(int)
     marks: dict[str, int] = defaultdict(int)
     nodes: dict[str, int] = defaultdict(int)
-    for path, _, text in page.blocks:
+    for path, _, text in blocks:
         length[path] += len(text)
         marks[path] += len(PUNCTUATION.findall(text))
         nodes[path] += 1
-    raw = [math.log1p(length[p] / nodes[p]) * (1 + marks[p] / nodes[p]) for p, _, _ in page.blocks]
+    raw = [math.log1p(length[p] / nodes[p]) * (1 + marks[p] / nodes[p]) for p, _, _ in blocks]
     smooth = [sum(raw[max(0, i - 1) : i + 2]) / len(raw[max(0, i - 1) : i + 2]) for i in range(len(raw))]
     fused = [r * s for r, s in zip(raw, smooth)]
     bar = sum(fused) / len(fused)
-    content = [block for score, block in zip(fused, page.blocks) if score >= bar * (1 - 1e-9)]
-    return " ".join(text for _, _, text in article_blocks(page.blocks, content))
+    content = [block for score, block in zip(fused, blocks) if score >= bar * (1 - 1e-9)]
+    return " ".join(text for _, _, text in article_blocks(blocks, content))
 
 
 def article_blocks(blocks: list[Block], content: list[Block]) -> list[Block]:
