@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.llm.bpe import default_vocabulary
 from tillroll.llm.common import stored
 from tillroll.llm.exact_dedup import drop_copies
 from tillroll.llm.ngram_join import keep_one_of_each
@@ -27,7 +28,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Training sequences that hold every remaining document."""
-    return pack_documents(docs)
+    return pack_documents(docs, default_vocabulary())
 
 
 STAGES = [("toxicity", toxicity), ("exact_dedup", exact_dedup), ("near_dedup", near_dedup), ("packing", packing)]

@@ -70,14 +70,19 @@ def test_empty_tables(docs):
     none = docs.limit(0)
     assert exact_dedup.exact_dedup(none).count() == 0
     assert ngram_join.ngram_join(none).count() == 0
-    assert packing.pack_documents(none).count() == 0
+    assert packing.pack_documents(none, bpe.default_vocabulary()).count() == 0
     assert licenses.scan_licenses(none).count() == 0
 
 
-def test_packing_places_every_word_once(docs):
-    rows = packing.pack_documents(docs).collect()
-    for doc_id in (1, 8):
-        assert sum(r.length for r in rows if r.doc_id == doc_id) == {1: 200, 8: 30000}[doc_id]
+def test_packing_places_every_token_once(docs):
+    rows = packing.pack_documents(docs, bpe.default_vocabulary()).collect()
+    tokenizer = Tokenizer.from_file(bpe.default_vocabulary())
+    texts = {r.doc_id: r.text or "" for r in docs.collect() if r.doc_id not in (7, None)}
+    for doc_id, text in texts.items():
+        pieces = sorted((r.piece, r.start, r.length) for r in rows if r.doc_id == doc_id)
+        assert sum(n for _, _, n in pieces) == len(tokenizer.encode(text, add_special_tokens=False).ids)
+        assert [start for _, start, _ in pieces] == [8192 * i for i in range(len(pieces))]
+    assert len(rows) > docs.count()
     bins = {}
     for r in rows:
         bins.setdefault((r.bin_id, r.capacity), []).append((r.offset, r.length))

@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.bpe import default_vocabulary, token_counts
 from tillroll.sources.tables import load
 
 CAPACITIES = (1024, 2048, 4096, 8192)
@@ -47,23 +48,25 @@ def pack(lengths: Sequence[int], capacities: Sequence[int] = CAPACITIES, overhea
     return [(b, start, final[b]) for b, start in placed]
 
 
-def pack_documents(docs: DataFrame, capacities: Sequence[int] = CAPACITIES) -> DataFrame:
-    """Place every document's words in training sequences.
+def pack_documents(docs: DataFrame, vocabulary: str, capacities: Sequence[int] = CAPACITIES) -> DataFrame:
+    """Place every document's tokens in training sequences.
+
+    ``vocabulary`` is a byte-level tokenizer file that every executor can read; all lengths count its tokens.
 
     One row per piece: ``doc_id``, ``piece`` (a document longer than the largest capacity is cut into several),
-    ``start`` (first word in the document), ``length``, ``bin_id``, ``offset`` in the bin and the bin's ``capacity``.
-    A document without words gives one piece of length 0.  Each task packs its own pieces, so nothing is shuffled.
+    ``start`` (first token in the document), ``length``, ``bin_id``, ``offset`` in the bin and the bin's ``capacity``.
+    A document without text gives one piece of length 0.  Each task packs its own pieces, so nothing is shuffled.
     """
     top = max(capacities)
-    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"\S+"))
-    starts = F.sequence(F.lit(0), F.greatest(F.col("words") - 1, F.lit(0)), F.lit(top))
-    pieces = docs.select("doc_id", words.alias("words")).select("doc_id", "words", F.posexplode(starts).alias("piece", "start"))
+    tokens = F.col("n_tokens").cast("int")
+    starts = F.sequence(F.lit(0), F.greatest(tokens - 1, F.lit(0)), F.lit(top))
+    pieces = token_counts(docs, vocabulary).select("doc_id", tokens.alias("tokens"), F.posexplode(starts).alias("piece", "start"))
     pieces = pieces.select(
         F.spark_partition_id().alias("part"),
         "doc_id",
         "piece",
         "start",
-        F.least(F.col("words") - F.col("start"), F.lit(top)).alias("length"),
+        F.least(F.col("tokens") - F.col("start"), F.lit(top)).alias("length"),
     )
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -87,4 +90,4 @@ def pack_documents(docs: DataFrame, capacities: Sequence[int] = CAPACITIES) -> D
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Training sequences for all documents of ``folder``."""
-    return pack_documents(load(spark, folder, "documents"))
+    return pack_documents(load(spark, folder, "documents"), default_vocabulary())
