@@ -1,5 +1,7 @@
 """Streams end as their batch counterparts, across restarts and rate caps."""
 
+import datetime as dt
+import json
 import os
 from collections import Counter
 
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import messages
 from tillroll.plans import streams
+from tillroll.schema import MESSAGE_SCHEMA
 from tillroll.sources import tables
 
 
@@ -92,6 +95,16 @@ def test_late_data_counts_do_not_exceed_lossless(spark, folder):
     assert closed.where("sales <= 0").count() == 0
 
 
+def test_late_data_is_excluded_at_any_volume(spark, tmp_path):
+    """Made-up sales: many in one hour, one on each later day, and two of the first hour that arrive hours and days late."""
+    day = lambda n: dt.datetime(2026, 9, n, 12, tzinfo=dt.timezone.utc)
+    times = [(day(1), day(1))] * 1000 + [(day(1) + dt.timedelta(hours=3), day(1))] + [(day(n), day(n)) for n in range(2, 7)] + [(day(6), day(1))]
+    rows = [(0, i, at, bytearray(json.dumps({"vente_id": i, "timestamp": f"{event:%Y-%m-%dT%H:%M:%S}"}).encode())) for i, (at, event) in enumerate(times)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{tmp_path}/sale_messages.parquet")
+    closed = {r.window_start.day: r.sales for r in streams.stream_late_data(spark, str(tmp_path)).collect()}
+    assert closed == {1: 1000, 2: 1, 3: 1, 4: 1, 5: 1}
+
+
 def test_stream_summaries_follow_appends(spark, data_dir):
     """Sales appended while the summary stream runs are folded into the touched days."""
     from tillroll.operators import summaries

@@ -21,12 +21,16 @@ from tillroll.streaming.summaries import start_summaries
 def _landing(spark: SparkSession, folder: str, run: str, records_per_file: int | None, ordered: bool = False) -> str:
     """Put the stored topic records of ``folder`` into a landing folder the stream reads.
 
-    Without ``records_per_file`` the backlog is cut into about
-    :data:`SEGMENTS` segments, so a run takes the same number of
-    micro-batches at any volume.
+    Without ``records_per_file`` an ``ordered`` backlog is cut every
+    :data:`SLICE_SECONDS` of arrival time, since what a watermark excludes must
+    not follow the table's size; any other is cut into about :data:`SEGMENTS`
+    segments, so a run takes the same number of micro-batches at any volume.
     """
     landing = f"{run}/landing"
     messages = tables.load(spark, folder, "sale_messages")
+    if records_per_file is None and ordered:
+        topic.land_arrival_slices(messages, landing, SLICE_SECONDS)
+        return landing
     if records_per_file is None:
         records_per_file = max(1, -(-messages.count() // SEGMENTS))
     topic.land_messages(messages, landing, records_per_file, files=1 if ordered else None)
@@ -35,6 +39,8 @@ def _landing(spark: SparkSession, folder: str, run: str, records_per_file: int |
 
 # Segments a backlog is landed in when the segment size is not given.
 SEGMENTS = 8
+# Arrival time in one micro-batch of a stream whose watermark excludes rows.
+SLICE_SECONDS = 24 * 3600
 
 
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,12 +117,12 @@ def stream_late_data(spark: SparkSession, folder: str, records_per_file: int | N
     """Hourly sales counts of the ingest stream, closed at the 10-minute watermark.
 
     The topic is read in arrival order, one segment per micro-batch, so hours
-    close as the stream moves on and events arriving after their hour closed
-    are left out.  The last open hours are not emitted until later events close them.
+    close as the stream moves on.  Events that arrive more than 10 minutes after
+    the end of their hour are left out, however many a micro-batch holds.  The last open hours are not emitted until later events close them.
     """
     run = run_folder(spark, "stream-late-data")
     landing = _landing(spark, folder, run, records_per_file, ordered=True)
-    sales = decode_messages(topic.read_topic_stream(spark, landing, max_per_trigger=1))
+    sales = decode_messages(topic.read_topic_stream(spark, landing, max_per_trigger=1), keep=["arrived_at"])
     counts = aggregates.closed_hourly_counts(sales)
     query = sinks.append_to_table(counts, f"{run}/hourly", f"{run}/checkpoint")
     query.awaitTermination()

@@ -84,6 +84,18 @@ def land_messages(
     )
 
 
+def land_arrival_slices(messages: DataFrame, folder: str, seconds: int) -> None:
+    """Append topic records as one segment file for each ``seconds`` of arrival time, oldest first.
+
+    Slice ``n`` is stored in ``slice=<n>/``.  The slices do not depend on the number of records, so a stream that reads
+    one per micro-batch moves its watermark at the same points of arrival time at any volume.  One task writes them
+    all, since the file stream source reads files in the order in which they were written.
+    """
+    order = ["slice", "arrived_at", "msg_partition", "msg_offset"]
+    sliced = messages.select(*MESSAGE_SCHEMA.fieldNames()).withColumn("slice", F.floor(F.unix_seconds("arrived_at") / seconds))
+    sliced.repartitionByRange(1, *order).sortWithinPartitions(*order).write.mode("append").partitionBy("slice").parquet(folder)
+
+
 def land_partition_segments(messages: DataFrame, folder: str, records_per_partition: int) -> None:
     """Append topic records as segments of at most ``records_per_partition`` consecutive records per partition.
 
