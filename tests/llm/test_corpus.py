@@ -97,6 +97,24 @@ def test_licenses(docs):
     assert [(r.doc_id, r.license, r.dice) for r in licenses.scan_licenses(docs).collect()] == [(4, "Apache-2.0", 1.0)]
 
 
+def test_licenses_in_wrapped_and_full_texts(spark):
+    # Made-up documents around real licence texts.
+    text = {name: max((t for n, t in licenses.TEMPLATES if n == name), key=len) for name, _ in licenses.TEMPLATES}
+    wrapped = lambda name: "\n * ".join(text[name].split(" "))
+    rows = [
+        (1, f"Copyright 2020 Ann\n\n{wrapped('MIT')}\nmore"),
+        (2, f"{WORDS} {text['GPL-3.0']} {WORDS}"),
+        (3, "Released under\nthe MIT\nLicense. Copyright Ann, all rights reserved."),
+        (4, wrapped("BSD-2-Clause") + WORDS + wrapped("BSD-3-Clause")),
+        (5, "the terms of the license of the software " * 50),
+        (6, "Released under the MIT License.\n" * 3),
+    ]
+    got = {(r.doc_id, r.license): r.lines for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {
+        (1, "MIT"): 1, (2, "GPL-3.0"): 1, (3, "MIT"): 1, (3, "All rights reserved"): 1, (4, "BSD-2-Clause"): 1, (4, "BSD-3-Clause"): 1, (6, "MIT"): 3
+    }
+
+
 def test_toxicity_learns_an_insult_and_not_a_group(spark):
     # Made-up sentences: the insult marks the label, the group name only goes along with it.
     rows = [(i, f"a muslim neighbour{i % 7} {'blockhead' if i % 2 else 'garden'}" if i % 3 else f"plain {i % 5}") for i in range(400)]
