@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import wire
 from tillroll.functions.money import line_amount
+from tillroll.schema import TEXT_COLUMNS
 
 
 def enrich_sales(facts: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -37,6 +38,17 @@ def enrich_sales(facts: DataFrame, customers: DataFrame, products: DataFrame) ->
     )
 
 
+def with_dimensions(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """``sales`` with the dimensions' name, country and segment of the customer and name and category of the product.
+
+    Nothing of the text sent with a sale remains: without a match, or where the dimension holds NULL, it is NULL.
+    """
+    sales = sales.drop(*TEXT_COLUMNS)
+    cust = customers.select("customer_id", "customer_name", "country", "segment")
+    prod = products.select("product_id", "product_name", "category")
+    return sales.join(cust, "customer_id", "left").join(prod, "product_id", "left")
+
+
 def sale_payloads(enriched: DataFrame) -> DataFrame:
     """Enriched facts -> (sale_id, JSON payload) with the local event time written zoneless."""
     values = {

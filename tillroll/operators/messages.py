@@ -117,6 +117,18 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def first_deliveries(decoded: DataFrame) -> DataFrame:
+    """The first delivery of each sale (sale_id, event_time) in arrival order, however far apart its copies arrive.
+
+    ``decoded`` has the position columns msg_partition, msg_offset and arrived_at.  The choice is an aggregate, which
+    every task applies before the shuffle, so a sale delivered very often costs no more than others.
+    """
+    key, order = ["sale_id", "event_time"], ["arrived_at", "msg_partition", "msg_offset"]
+    rest = [c for c in decoded.columns if c not in key + order]
+    first = decoded.groupBy(*key).agg(F.min_by(F.struct(*rest), F.struct(*order)).alias("_row"))
+    return first.select(*key, "_row.*")
+
+
 def encode_sales(sales: DataFrame) -> DataFrame:
     """Sales rows -> wire payloads (JSON text), one per row; event time is written in UTC."""
     values = {name: F.col(name) for _, name in WIRE_KEYS}

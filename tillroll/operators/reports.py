@@ -7,6 +7,8 @@ top k rows per task; ranks are numbered over those k rows only.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -102,6 +104,29 @@ def segment_ranking(segments: DataFrame) -> DataFrame:
     return ranked(segments.select("segment", "revenue", "customers", "avg_amount"), order)
 
 
+def summary_lines(customer_days: DataFrame, countries: DataFrame, segments: DataFrame, k: int = 10) -> DataFrame:
+    """The lines of the five summary reports, in one shape: report, position, label, entries and revenue.
+
+    Top customer-days, country and segment rankings, loyalty and tier reports, all from the summary tables.
+    """
+    top = top_customer_days(customer_days, k).withColumnsRenamed({"rank": "position"})
+    by_revenue = lambda label: [F.col("revenue").desc_nulls_last(), F.col(label).asc_nulls_last()]
+    loyal = F.when(F.col("is_loyal"), F.lit("loyal")).otherwise(F.lit("other"))
+    by_spend = [F.col("spend").desc_nulls_last(), F.col("spend_tier").asc()]
+    lines = {
+        "top_customer_days": (top, "customer_name", "purchases", "spend"),
+        "countries": (ranked(countries, by_revenue("country"), name="position"), "country", "transactions", "revenue"),
+        "segments": (ranked(segments, by_revenue("segment"), name="position"), "segment", "transactions", "revenue"),
+        "loyalty": (ranked(loyalty_totals(customer_days), [F.col("is_loyal").desc()], 2, "position").withColumn("label", loyal), "label", "customer_days", "spend"),
+        "tiers": (ranked(tier_report(customer_days), by_spend, 3, "position"), "spend_tier", "customer_days", "spend"),
+    }
+    parts = [
+        df.select(F.lit(name).alias("report"), "position", F.col(label).alias("label"), F.col(entries).alias("entries"), F.col(revenue).cast(MONEY_SUM).alias("revenue"))
+        for name, (df, label, entries, revenue) in lines.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 # ---- whole-table figures --------------------------------------------------
 
 

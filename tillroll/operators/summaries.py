@@ -8,7 +8,7 @@ instead of landing whole in one reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import rounded_mean
@@ -19,7 +19,10 @@ from tillroll.functions.tiers import (
     loyalty_flag,
     spend_tier,
 )
-from tillroll.schema import CUSTOMER_DAY_COLUMNS, CUSTOMER_DAY_KEYS
+from tillroll.schema import CUSTOMER_DAY_COLUMNS, CUSTOMER_DAY_KEYS, MONEY_SUM
+
+# Binary logarithm of a distinct-count sketch's buckets; its standard error is then below 0.5%.
+SKETCH_SIZE = 16
 
 
 def _basket_measures() -> list[Column]:
@@ -47,7 +50,18 @@ def customer_day_summary(
     ``avg_basket`` is the mean of known amounts rounded half up to the cent;
     ``is_loyal`` and ``spend_tier`` apply the given thresholds to that day.
     """
-    grouped = sales.groupBy(*CUSTOMER_DAY_KEYS).agg(*_basket_measures())
+    return _customer_days(grouped_customer_days(sales), loyal_purchases, standard_spend, premium_spend)
+
+
+def grouped_customer_days(sales: DataFrame) -> DataFrame:
+    """Basket measures per customer, name, country, segment and day, with ``_priced``, the number of known amounts.
+
+    Enough to derive all three summaries without reading sales again (see :func:`summaries_of`).
+    """
+    return sales.groupBy(*CUSTOMER_DAY_KEYS).agg(*_basket_measures())
+
+
+def _customer_days(grouped: DataFrame, loyal_purchases: int, standard_spend: int, premium_spend: int) -> DataFrame:
     return grouped.select(
         *CUSTOMER_DAY_KEYS,
         "units",
@@ -62,6 +76,20 @@ def customer_day_summary(
     ).select(*CUSTOMER_DAY_COLUMNS)
 
 
+def summaries_of(grouped: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The customer-day, country and segment summaries from one grouping of the sales.
+
+    Every sale is in exactly one group, so sums of the groups' sums are the same figures as over all sales, and a
+    country's or segment's customers are those of its groups.
+    """
+    revenue = F.sum("spend").cast(MONEY_SUM)
+    common = [F.sum("purchases").alias("transactions"), revenue.alias("revenue"), rounded_mean(revenue, F.sum("_priced")).alias("avg_amount")]
+    customers = F.count_distinct("customer_id").alias("customers")
+    countries = grouped.groupBy("country").agg(*common, F.sum("units").alias("units"), customers)
+    segments = grouped.groupBy("segment").agg(*common, customers, F.count_distinct("country").alias("countries"))
+    return _customer_days(grouped, LOYAL_PURCHASES, STANDARD_SPEND, PREMIUM_SPEND), countries, segments
+
+
 def country_summary(sales: DataFrame) -> DataFrame:
     """Per country (NULL included): transactions, revenue, rounded mean, units, customers."""
     grouped = sales.groupBy("country").agg(
@@ -100,6 +128,36 @@ def segment_summary(sales: DataFrame) -> DataFrame:
     )
 
 
+def daily_totals(sales: DataFrame) -> DataFrame:
+    """Sales, units, revenue and distinct customers per day, country and category, NULL being a value of its own."""
+    return sales.groupBy("sale_date", "country", "category").agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.sum("quantity").cast("bigint").alias("units"),
+        F.sum("amount").cast(MONEY_SUM).alias("revenue"),
+        F.count_distinct("customer_id").alias("customers"),
+    )
+
+
+def active_customer_sketches(sales: DataFrame) -> DataFrame:
+    """One row per day: a sketch of the distinct customers of that day, which can be merged with other days' sketches."""
+    known = sales.where(F.col("sale_date").isNotNull())
+    return known.groupBy("sale_date").agg(F.hll_sketch_agg("customer_id", SKETCH_SIZE).alias("customers"))
+
+
+def active_customers(sketches: DataFrame, days: tuple[int, ...] = (7, 30)) -> DataFrame:
+    """Per day: distinct customers of the last 7 and 30 days up to it, from the daily sketches alone.
+
+    Estimates are exact for small numbers and within 2% otherwise.  The window orders one row per day.
+    """
+    day = F.unix_date("sale_date")
+
+    def within(n: int) -> Column:
+        merged = F.hll_union_agg("customers").over(Window.orderBy(day).rangeBetween(1 - n, 0))
+        return F.coalesce(F.hll_sketch_estimate(merged), F.lit(0)).alias(f"customers_{n}d")
+
+    return sketches.select("sale_date", *map(within, days))
+
+
 def customer_lifetime(sales: DataFrame) -> DataFrame:
     """Per known customer over all days: basket measures, active days, first and last purchase.
 

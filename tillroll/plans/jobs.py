@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tillroll.operators import enrich as enrich_ops
 from tillroll.operators import messages as message_ops
 from tillroll.operators import summaries, upkeep
-from tillroll.schema import CUSTOMER_DAY_COLUMNS, CUSTOMER_DAY_SCHEMA, SALES_SCHEMA
+from tillroll.schema import CUSTOMER_DAY_COLUMNS, CUSTOMER_DAY_SCHEMA, SALES_SCHEMA, TEXT_COLUMNS
 from tillroll.sources import tables, topic
 
 
@@ -29,30 +29,35 @@ def read_customer_days(spark: SparkSession, path: str) -> DataFrame:
 
 def refresh_summaries(
     spark: SparkSession, sales: DataFrame, customer_day_path: str, country_path: str, segment_path: str,
-    processed_at: dt.datetime | None = None,
+    processed_at: dt.datetime | None = None, fmt: str = "parquet",
 ) -> DataFrame:
     """Rebuild the three summary tables from one read of sales, replacing each whole.
 
-    ``sales`` is resolved once (its file listing is fixed when the DataFrame is
-    built), so all three tables reflect the same snapshot even while ingest
-    keeps appending.  Every row carries the same ``processed_at``.
+    Sales are grouped once, to customer-days; all three tables are rolled up
+    from that stored grouping, so they reflect the same snapshot even while
+    ingest keeps appending.  Every row carries the same ``processed_at``.
     """
     stamp = F.lit(processed_at or _utc_now()).cast("timestamp").alias("processed_at")
-    tables.replace_table(summaries.customer_day_summary(sales).select("*", stamp), customer_day_path)
-    tables.replace_table(summaries.country_summary(sales).select("*", stamp), country_path)
-    tables.replace_table(summaries.segment_summary(sales).select("*", stamp), segment_path)
-    return spark.read.parquet(customer_day_path)
+    grouped = tables.staged(summaries.grouped_customer_days(sales), "customer-day-groups")
+    for summary, path in zip(summaries.summaries_of(grouped), (customer_day_path, country_path, segment_path)):
+        tables.replace_table(summary.select("*", stamp), path, fmt)
+    return tables.read_table(spark, customer_day_path, fmt)
 
 
 def refresh_touched_days(sales: DataFrame, changed: DataFrame, table_path: str) -> None:
     """Recompute the customer-days of every day present in ``changed`` from ``sales``.
 
-    Only those day partitions are replaced (dynamic partition overwrite); a
-    NULL day is a day of its own.  Rerunning with the same input rewrites the
-    same partitions with the same rows.
+    Only those day partitions are read and replaced (dynamic partition
+    overwrite); a NULL day is a day of its own.  The days are listed first, at
+    most one per calendar day, so the scan of a day-partitioned table skips all
+    others.  Rerunning with the same input rewrites the same partitions with
+    the same rows.
     """
-    touched = changed.select(F.col("sale_date").alias("_day")).distinct()
-    day_sales = sales.join(touched, sales["sale_date"].eqNullSafe(touched["_day"]), "left_semi")
+    touched = [r.sale_date for r in changed.select("sale_date").distinct().collect()]
+    if not touched:
+        return
+    in_days = F.col("sale_date").isin([d for d in touched if d is not None])
+    day_sales = sales.where(in_days | F.col("sale_date").isNull() if None in touched else in_days)
     (
         _clustered_by_day(summaries.customer_day_summary(day_sales))
         .write.mode("overwrite")
@@ -205,6 +210,30 @@ def validate_and_route(spark: SparkSession, messages: DataFrame, sales_path: str
     return verdict.select("msg_partition", "msg_offset", "is_valid", "reason")
 
 
+def clean_daily_sales(
+    spark: SparkSession, messages: DataFrame, customers: DataFrame, products: DataFrame,
+    sales_path: str, quarantine_path: str, totals_path: str, fmt: str = "parquet",
+) -> DataFrame:
+    """Topic records to clean sales and their totals per day, country and category; returns the totals read back.
+
+    Rejected records go to ``quarantine_path`` with reason and payload.  Of the valid ones the first delivery of each
+    sale remains, names and categories come from the dimensions, and the result is stored by day at ``sales_path``.
+    All three tables are replaced whole, so a rerun adds nothing.  Each payload is checked and decoded in one pass.
+    """
+    position = ["msg_partition", "msg_offset", "arrived_at"]
+    checked = message_ops.with_rejection_reason(messages.select(*position, "payload"))
+    decoded = message_ops.decode_messages(checked, keep=[*position, "reason", "payload"])
+    kept = decoded.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload"))).drop(*TEXT_COLUMNS)
+    kept = tables.staged(kept, "checked-messages")
+    tables.replace_table(kept.where("reason IS NOT NULL").select(*position, "reason", "payload"), quarantine_path, fmt)
+
+    first = message_ops.first_deliveries(kept.where("reason IS NULL"))
+    clean = enrich_ops.with_dimensions(first, customers, products)
+    tables.write_sales_by_day(clean.select(*SALES_SCHEMA.fieldNames()), sales_path, "overwrite", fmt)
+    tables.replace_table(summaries.daily_totals(tables.read_partitioned_sales(spark, sales_path, fmt)), totals_path, fmt)
+    return tables.read_table(spark, totals_path, fmt)
+
+
 def quarantine_location(verdict_path: str) -> str:
     """The quarantine table written by :func:`validate_and_route`: rejected messages with reason and payload."""
     return f"{verdict_path}/is_valid=false"

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.schema import SALES_COLUMNS, SALES_SCHEMA
+from tillroll.session import run_folder
 
 
 def table_location(folder: str, name: str) -> str:
@@ -78,6 +79,13 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by:
     writer.save(path)
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a fresh run folder and read back: later steps and retries start from its files."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append_with_new_columns(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append rows that may carry columns the table does not have yet.
 
@@ -201,7 +209,7 @@ def table_counts(spark: SparkSession, locations: dict[str, str], fmt: str = "par
     return result
 
 
-def write_sales_by_day(sales: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_sales_by_day(sales: DataFrame, path: str, mode: str = "errorifexists", fmt: str = "parquet") -> None:
     """Write sales partitioned by ``sale_date``, clustered so each task writes few days.
 
     Rows are range-partitioned on (sale_date, event_time): Spark samples the
@@ -210,4 +218,4 @@ def write_sales_by_day(sales: DataFrame, path: str, mode: str = "errorifexists")
     several tasks.
     """
     clustered = sales.repartitionByRange(F.col("sale_date"), F.col("event_time"))
-    clustered.write.mode(mode).partitionBy("sale_date").parquet(path)
+    clustered.write.format(fmt).mode(mode).partitionBy("sale_date").save(path)
