@@ -65,7 +65,7 @@ def test_rate_cap_bounds_every_batch(spark, folder):
 
 
 def test_stream_dedup_drops_only_copies(spark, folder):
-    deduped = streams.stream_dedup(spark, folder, records_per_file=100)
+    deduped = streams.stream_dedup(spark, folder, step=250)
     wire = [c for c in deduped.columns if c != "ingested_at"]
     batch = _batch_decode(spark, folder)
     assert deduped.count() < batch.count()
@@ -89,20 +89,38 @@ def test_stream_kpis_close_to_exact(spark, folder):
         assert est == true if true < 100 else abs(est - true) <= 0.05 * true
 
 
-def test_late_data_counts_do_not_exceed_lossless(spark, folder):
-    closed = streams.stream_late_data(spark, folder)
-    assert closed.count() > 0
-    assert closed.where("sales <= 0").count() == 0
-
-
-def test_late_data_is_excluded_at_any_volume(spark, tmp_path):
-    """Made-up sales: many in one hour, one on each later day, and two of the first hour that arrive hours and days late."""
+def replayed_hours(records):
+    """Closed hours and their counts, judging (event_time, position) one by one in arrival order."""
+    delay, hour = dt.timedelta(minutes=10), dt.timedelta(hours=1)
+    newest, counts = None, Counter()
+    for event in records:
+        if event is None:
+            continue
+        start = event.replace(minute=0, second=0, microsecond=0)
+        if newest is None or start + hour > newest - delay:
+            counts[start] += 1
+        newest = event if newest is None else max(newest, event)
+    return {h: n for h, n in counts.items() if h + hour <= newest - delay}
+
+
+@pytest.mark.parametrize("scale,step", [("sf0.01", 1_000_000), ("sf0.01", 3000), ("odd", 5000)])
+def test_late_data_equals_a_replay_of_single_records(spark, data_dir, scale, step):
+    folder = os.path.join(data_dir, scale)
+    decoded = messages.decode_messages(tables.load(spark, folder, "sale_messages"), keep=["arrived_at", "msg_partition", "msg_offset"])
+    records = decoded.orderBy("arrived_at", "msg_partition", "msg_offset").select("event_time").collect()
+    got = {r.window_start: r.sales for r in streams.stream_late_data(spark, folder, step).collect()}
+    assert got == replayed_hours([r.event_time for r in records])
+    assert sum(got.values()) < decoded.where("event_time IS NOT NULL").count()
+
+
+def test_sales_are_late_by_the_sales_before_them(spark, tmp_path):
+    """Made-up sales: a late one counts while no newer sale has closed its hour, however long it took to arrive."""
     day = lambda n: dt.datetime(2026, 9, n, 12, tzinfo=dt.timezone.utc)
     times = [(day(1), day(1))] * 1000 + [(day(1) + dt.timedelta(hours=3), day(1))] + [(day(n), day(n)) for n in range(2, 7)] + [(day(6), day(1))]
     rows = [(0, i, at, bytearray(json.dumps({"vente_id": i, "timestamp": f"{event:%Y-%m-%dT%H:%M:%S}"}).encode())) for i, (at, event) in enumerate(times)]
     spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{tmp_path}/sale_messages.parquet")
     closed = {r.window_start.day: r.sales for r in streams.stream_late_data(spark, str(tmp_path)).collect()}
-    assert closed == {1: 1000, 2: 1, 3: 1, 4: 1, 5: 1}
+    assert closed == {1: 1001, 2: 1, 3: 1, 4: 1, 5: 1}
 
 
 def test_stream_summaries_follow_appends(spark, data_dir):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import wire
 from tillroll.functions.timeutil import floor_micros
 from tillroll.schema import SALES_COLUMNS, WIRE_KEYS
+from tillroll.sources.tables import staged
 
 
 def decode_messages(messages: DataFrame, ingested_at: Column | None = None, keep: list[str] = ()) -> DataFrame:
@@ -136,42 +137,27 @@ def encode_sales(sales: DataFrame) -> DataFrame:
     return sales.select(wire.encode_json(values).alias("payload"))
 
 
-def late_messages(messages: DataFrame, delay_minutes: int = 10) -> DataFrame:
-    """Records whose event time is more than ``delay_minutes`` behind the newest seen before them.
+def event_times(messages: DataFrame) -> DataFrame:
+    """Position, arrival and event time of every record; the event time is NULL where it cannot be read."""
+    position = ["msg_partition", "msg_offset", "arrived_at"]
+    parsed = messages.select(*position, wire.record_column(F.col("payload"))["timestamp"].alias("_raw"))
+    return parsed.select(*position, wire.parse_event_time(F.col("_raw")).alias("event_time"))
+
 
-    Arrival order is (arrived_at, msg_partition, msg_offset).  The running
-    maximum of event time is computed in three levels instead of one global
-    ordered pass: per record within its arrival second (a window partitioned
-    by second), per second within its day (a prefix over one row per second,
-    partitioned by day), and per day (a prefix over one row per day).  No
-    window spans more than one day of seconds or one second of records,
-    whatever the data volume.  The per-second maxima are aggregated from the
-    same shuffle by second that feeds the record window, so each payload is
-    parsed once.
+def with_newest_seen(events: DataFrame, earlier: Column | None = None) -> DataFrame:
+    """``events`` with ``max_seen``: the newest event time among the records before each one, or ``earlier`` if newer.
+
+    Arrival order is (arrived_at, msg_partition, msg_offset).  The running maximum is computed in three levels instead
+    of one global ordered pass: per record within its arrival second, per second within its day, and per day.  No
+    window spans more than one day of seconds or one second of records, whatever the data volume.  ``events`` is read
+    twice, so pass a stored or cached table.
     """
-    parsed = messages.select(
-        "msg_partition", "msg_offset", "arrived_at", wire.record_column(F.col("payload"))["timestamp"].alias("_raw")
-    )
-    decoded = parsed.select(
-        "msg_partition",
-        "msg_offset",
-        "arrived_at",
-        wire.parse_event_time(F.col("_raw")).alias("event_time"),
-        floor_micros(F.unix_micros("arrived_at"), 1_000_000).alias("second"),
-    )
-    earlier_in_second = Window.partitionBy("second").orderBy("arrived_at", "msg_partition", "msg_offset").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    whole_second = Window.partitionBy("second").orderBy("arrived_at", "msg_partition", "msg_offset").rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
-    )
-    windowed = decoded.withColumn("earlier", F.max("event_time").over(earlier_in_second)).withColumn(
-        "second_max", F.max("event_time").over(whole_second)
-    )
+    events = events.withColumn("second", floor_micros(F.unix_micros("arrived_at"), 1_000_000))
+    in_second = Window.partitionBy("second").orderBy("arrived_at", "msg_partition", "msg_offset")
+    windowed = events.withColumn("earlier", F.max("event_time").over(in_second.rowsBetween(Window.unboundedPreceding, -1)))
 
-    per_second = windowed.groupBy("second").agg(F.max("second_max").alias("second_max")).withColumn(
-        "day", floor_micros(F.col("second"), 86_400_000_000)
-    )
+    per_second = events.groupBy("second").agg(F.max("event_time").alias("second_max"))
+    per_second = per_second.withColumn("day", floor_micros(F.col("second"), 86_400_000_000))
     per_day = per_second.groupBy("day").agg(F.max("second_max").alias("day_max"))
     before_day = per_day.select(
         "day",
@@ -183,10 +169,16 @@ def late_messages(messages: DataFrame, delay_minutes: int = 10) -> DataFrame:
         .join(before_day, "day")
         .select("second", F.greatest("prior_days", "prior_seconds").alias("prior_max"))
     )
-    seen = windowed.join(before_second, "second")
-    max_seen = F.greatest("prior_max", "earlier")
-    return seen.select("msg_partition", "msg_offset", "event_time", max_seen.alias("max_seen")).where(
-        F.col("event_time").isNotNull()
-        & F.col("max_seen").isNotNull()
-        & (F.col("event_time") < F.col("max_seen") - F.expr(f"INTERVAL {int(delay_minutes)} MINUTES"))
-    )
+    start = F.lit(None).cast("timestamp") if earlier is None else earlier
+    seen = windowed.join(before_second, "second").withColumn("max_seen", F.greatest("prior_max", "earlier", start))
+    return seen.drop("second", "earlier", "prior_max")
+
+
+def late_messages(messages: DataFrame, delay_minutes: int = 10) -> DataFrame:
+    """Records whose event time is more than ``delay_minutes`` behind the newest seen before them.
+
+    Payloads are parsed once, into a stored table of positions and times.
+    """
+    seen = with_newest_seen(staged(event_times(messages), "event-times"))
+    late = F.col("event_time") < F.col("max_seen") - F.expr(f"INTERVAL {int(delay_minutes)} MINUTES")
+    return seen.where(late).select("msg_partition", "msg_offset", "event_time", "max_seen")

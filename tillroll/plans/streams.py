@@ -9,61 +9,41 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators.messages import decode_messages
 from tillroll.plans.jobs import read_customer_days
-from tillroll.schema import SALES_SCHEMA
+from tillroll.schema import MESSAGE_SCHEMA, SALES_SCHEMA
 from tillroll.session import run_folder
 from tillroll.sources import tables, topic
-from tillroll.streaming import aggregates, ingest, sinks
+from tillroll.streaming import aggregates, closing, ingest, sinks
 from tillroll.streaming.summaries import start_summaries
 
 
-def _landing(spark: SparkSession, folder: str, run: str, records_per_file: int | None, ordered: bool = False) -> str:
-    """Put the stored topic records of ``folder`` into a landing folder the stream reads.
-
-    Without ``records_per_file`` an ``ordered`` backlog is cut every
-    :data:`SLICE_SECONDS` of arrival time, since what a watermark excludes must
-    not follow the table's size; any other is cut into about :data:`SEGMENTS`
-    segments, so a run takes the same number of micro-batches at any volume.
-    """
-    landing = f"{run}/landing"
-    messages = tables.load(spark, folder, "sale_messages")
-    if records_per_file is None and ordered:
-        topic.land_arrival_slices(messages, landing, SLICE_SECONDS)
-        return landing
-    if records_per_file is None:
-        records_per_file = max(1, -(-messages.count() // SEGMENTS))
-    topic.land_messages(messages, landing, records_per_file, files=1 if ordered else None)
-    return landing
-
-
-# Segments a backlog is landed in when the segment size is not given.
-SEGMENTS = 8
-# Arrival time in one micro-batch of a stream whose watermark excludes rows.
-SLICE_SECONDS = 24 * 3600
+# Topic records taken in by one micro-batch of the streams that follow arrival order.
+STEP = 1_000_000
+# Bytes of the stored topic taken in by one micro-batch of the plain ingest.
+INTAKE = 16 * 1024**3
 
 
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest every topic record into the day-partitioned sales table and read it back."""
     run = run_folder(spark, "stream-ingest")
-    landing = _landing(spark, folder, run, records_per_file=1_000_000)
-    query = ingest.start_ingest(topic.read_topic_stream(spark, landing), f"{run}/sales", f"{run}/checkpoint")
-    query.awaitTermination()
+    messages = tables.stream_table(spark, tables.table_location(folder, "sale_messages"), MESSAGE_SCHEMA, maxBytesPerTrigger=INTAKE)
+    ingest.start_ingest(messages, f"{run}/sales", f"{run}/checkpoint").awaitTermination()
     return tables.read_partitioned_sales(spark, f"{run}/sales")
 
 
-def stream_resume(spark: SparkSession, folder: str, records_per_file: int | None = None) -> DataFrame:
+def stream_resume(spark: SparkSession, folder: str, records_per_file: int = 1_000_000) -> DataFrame:
     """Stop the ingest after its first committed micro-batch, restart from the checkpoint, finish.
 
     The table read back holds every record once per delivery: the restart
     resumes after the last committed batch and a batch cut short is redone,
-    not doubled.  By default the backlog is landed in :data:`SEGMENTS`
-    segments, so the first run stops with most of it unread.
+    not doubled.  The backlog lands in one segment per core at least, and the
+    first run takes one segment a day, so it stops with the others unread.
     """
     run = run_folder(spark, "stream-resume")
-    landing = _landing(spark, folder, run, records_per_file)
-    table, checkpoint = f"{run}/sales", f"{run}/checkpoint"
-    first = ingest.start_ingest(topic.read_topic_stream(spark, landing, max_per_trigger=1), table, checkpoint)
+    landing, table, checkpoint = f"{run}/landing", f"{run}/sales", f"{run}/checkpoint"
+    topic.land_messages(tables.load(spark, folder, "sale_messages"), landing, records_per_file)
+    slow = {"processingTime": "1 day"}
+    first = ingest.start_ingest(topic.read_topic_stream(spark, landing, max_per_trigger=1), table, checkpoint, slow)
     sinks.stop_after_first_commit(first)
     second = ingest.start_ingest(topic.read_topic_stream(spark, landing, max_per_trigger=2), table, checkpoint)
     second.awaitTermination()
@@ -101,32 +81,25 @@ def stream_metrics(spark: SparkSession, folder: str, cap: int = 1000) -> DataFra
         spark.streams.removeListener(log)
 
 
-def stream_dedup(spark: SparkSession, folder: str, records_per_file: int | None = None) -> DataFrame:
-    """Ingest in arrival order, dropping redelivered copies within the 10-minute bound."""
+def stream_dedup(spark: SparkSession, folder: str, step: int = STEP) -> DataFrame:
+    """Ingest in arrival order, ``step`` records at a time, dropping redelivered copies within the 10-minute bound."""
     run = run_folder(spark, "stream-dedup")
-    landing = _landing(spark, folder, run, records_per_file, ordered=True)
-    stream = topic.read_topic_stream(spark, landing, max_per_trigger=1)
-    query = sinks.append_to_table(
-        ingest.ingest_without_redeliveries(stream), f"{run}/sales", f"{run}/checkpoint", ["sale_date"]
-    )
-    query.awaitTermination()
+    for _ in topic.land_in_steps(tables.load(spark, folder, "sale_messages"), f"{run}/landing", step):
+        kept = ingest.ingest_without_redeliveries(topic.read_topic_stream(spark, f"{run}/landing"))
+        sinks.append_to_table(kept, f"{run}/sales", f"{run}/checkpoint", ["sale_date"]).awaitTermination()
     return tables.read_partitioned_sales(spark, f"{run}/sales")
 
 
-def stream_late_data(spark: SparkSession, folder: str, records_per_file: int | None = None) -> DataFrame:
+def stream_late_data(spark: SparkSession, folder: str, step: int = STEP) -> DataFrame:
     """Hourly sales counts of the ingest stream, closed at the 10-minute watermark.
 
-    The topic is read in arrival order, one segment per micro-batch, so hours
-    close as the stream moves on.  Events that arrive more than 10 minutes after
-    the end of their hour are left out, however many a micro-batch holds.  The last open hours are not emitted until later events close them.
+    The topic is read in arrival order, ``step`` records at a time.  A sale is left out when its hour had closed by the
+    time it arrived; the result is the same for every ``step``.  Hours still open at the end are not returned.
     """
     run = run_folder(spark, "stream-late-data")
-    landing = _landing(spark, folder, run, records_per_file, ordered=True)
-    sales = decode_messages(topic.read_topic_stream(spark, landing, max_per_trigger=1), keep=["arrived_at"])
-    counts = aggregates.closed_hourly_counts(sales)
-    query = sinks.append_to_table(counts, f"{run}/hourly", f"{run}/checkpoint")
-    query.awaitTermination()
-    return spark.read.parquet(f"{run}/hourly")
+    for _ in topic.land_in_steps(tables.load(spark, folder, "sale_messages"), f"{run}/landing", step):
+        closing.start_hourly_counts(topic.read_topic_stream(spark, f"{run}/landing"), f"{run}/hourly", f"{run}/checkpoint").awaitTermination()
+    return closing.closed_hours(spark, f"{run}/hourly")
 
 
 def _sales_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,8 @@ of :data:`tillroll.schema.MESSAGE_SCHEMA`.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,22 +61,16 @@ def read_topic_stream(
     return reader.load(location).select(*MESSAGE_SCHEMA.fieldNames())
 
 
-def land_messages(
-    messages: DataFrame, folder: str, records_per_file: int = 1_000_000, files: int | None = None
-) -> None:
-    """Append topic records to a landing folder as segment files, in arrival order.
+def land_messages(messages: DataFrame, folder: str, records_per_file: int = 1_000_000) -> None:
+    """Append topic records to a landing folder as segment files of consecutive records.
 
     Records are range-partitioned on arrival order (arrival time, then
-    partition and offset) and written with at most ``records_per_file`` per
-    file, so a segment never holds more than that many records of one topic
-    partition.  ``files`` sets the number of writer tasks (by default the
-    cluster's parallelism, so a backlog lands in at least that many segments
-    and later micro-batches read it with as many tasks); with one writer the
-    segment files are also created in arrival order, which the file stream
-    source follows.
+    partition and offset) over the cluster's cores and written with at most
+    ``records_per_file`` per file, so a backlog lands in several segments and
+    no segment holds more than that many records.
     """
     order = ["arrived_at", "msg_partition", "msg_offset"]
-    writers = files or messages.sparkSession.sparkContext.defaultParallelism
+    writers = messages.sparkSession.sparkContext.defaultParallelism
     ordered = messages.select(*MESSAGE_SCHEMA.fieldNames()).repartitionByRange(writers, *order)
     (
         ordered.sortWithinPartitions(*order)
@@ -84,16 +80,26 @@ def land_messages(
     )
 
 
-def land_arrival_slices(messages: DataFrame, folder: str, seconds: int) -> None:
-    """Append topic records as one segment file for each ``seconds`` of arrival time, oldest first.
+def land_in_steps(messages: DataFrame, folder: str, records: int) -> Iterator[int]:
+    """Append topic records to a landing folder in steps of about ``records``, oldest first; yields after each step.
 
-    Slice ``n`` is stored in ``slice=<n>/``.  The slices do not depend on the number of records, so a stream that reads
-    one per micro-batch moves its watermark at the same points of arrival time at any volume.  One task writes them
-    all, since the file stream source reads files in the order in which they were written.
+    Work off what has landed before taking the next step: the stream then meets the records in arrival order, while
+    every step is written by many tasks.  Steps end at quantiles of the arrival time, so records that arrived together
+    stay together.
     """
-    order = ["slice", "arrived_at", "msg_partition", "msg_offset"]
-    sliced = messages.select(*MESSAGE_SCHEMA.fieldNames()).withColumn("slice", F.floor(F.unix_seconds("arrived_at") / seconds))
-    sliced.repartitionByRange(1, *order).sortWithinPartitions(*order).write.mode("append").partitionBy("slice").parquet(folder)
+    arrived = F.unix_micros("arrived_at")
+    steps = max(1, -(-messages.count() // records))
+    shares = [i / steps for i in range(1, steps)]
+    ends = messages.agg(F.percentile_approx(arrived, shares, 100 * steps)).first()[0] if shares else []
+    bounds = [None, *sorted(set(ends or [])), None]
+    for i, (after, until) in enumerate(zip(bounds, bounds[1:])):
+        step = messages.select(*MESSAGE_SCHEMA.fieldNames())
+        if after is not None:
+            step = step.where(F.col("arrived_at") > F.timestamp_micros(F.lit(after)))
+        if until is not None:
+            step = step.where(F.col("arrived_at") <= F.timestamp_micros(F.lit(until)))
+        step.write.mode("append").parquet(folder)
+        yield i
 
 
 def land_partition_segments(messages: DataFrame, folder: str, records_per_partition: int) -> None:

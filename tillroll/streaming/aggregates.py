@@ -63,12 +63,9 @@ def closed_hourly_counts(sales: DataFrame, lateness: str = "10 minutes") -> Data
 
     Events whose hour is already closed when they arrive are excluded: this is
     the view that honours the lateness bound, unlike the lossless sales table.
-    The watermark moves only between micro-batches, so lateness is also taken
-    from ``arrived_at`` where given: an hour takes no event from ``lateness`` after its end on.
+    The watermark moves only between micro-batches; for counts that do not
+    depend on them see :mod:`tillroll.streaming.closing`.
     """
-    if "arrived_at" in sales.columns:
-        hour_end = F.timestamp_seconds((F.floor(F.unix_seconds("event_time") / 3600) + 1) * 3600)
-        sales = sales.where(F.coalesce(F.col("arrived_at") < hour_end + F.expr(f"INTERVAL {lateness}"), F.lit(True)))
     return (
         sales.where(F.col("event_time").isNotNull())
         .withWatermark("event_time", lateness)

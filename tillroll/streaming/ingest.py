@@ -13,7 +13,8 @@ from tillroll.schema import WIRE_COLUMNS
 from tillroll.streaming.sinks import append_to_table
 
 # Event-time lateness bound declared on the ingest stream.
-LATENESS = "10 minutes"
+LATENESS_MINUTES = 10
+LATENESS = f"{LATENESS_MINUTES} minutes"
 
 
 def ingest(messages: DataFrame, lateness: str = LATENESS, observe: bool = True) -> DataFrame:
