@@ -166,6 +166,47 @@ def test_main_text_inside_a_wrapper_named_like_a_notice(name):
         assert main_text.main_text(f"<body>{page}</body>") == want
 
 
+def test_main_text_keeps_headings_and_sections_with_ids_like_notices():
+    text = "One, two, three, four. " * 20
+    inner = f"<h1>Head</h1><p>{text}</p><h2 id='related-work'>Related work</h2><p>{text}</p><section id='notice-periods'><h2 id='social-media'>Notice</h2><p>{text}</p></section>"
+    want = " ".join(f"Head {text} Related work {text} Notice {text}".split())
+    comments = "<section id='comments'><p>Me, too, yes, me!</p></section><div id='related'><p>More, of, it.</p></div>"
+    for page in (f"<article>{inner}</article>{comments}", f"<article>{inner}{comments}</article>", f"<main>{inner}{comments}</main>"):
+        assert main_text.main_text(f"<body>{page}</body>") == want
+
+
+def test_main_text_inside_a_form_around_the_page():
+    text = "One, two, three, four. " * 20
+    search = "<form><label>Search, here, now</label><input name='q'><button>Go</button></form>"
+    page = f"<form id='page'><nav><a>Menu</a></nav>{search}<article><h1>Head</h1><p>{text}</p>{search}</article></form>"
+    assert main_text.main_text(f"<body>{page}</body>") == f"Head {text}".strip()
+    assert main_text.main_text(f"<body><article><h1>Head</h1><p>{text}</p></article>{search}</body>") == f"Head {text}".strip()
+
+
+@pytest.mark.parametrize("name", ["_rows", "_kept", "_id", "_digest", "sha", "rows", "id", "kept", "doc"])
+def test_dropping_copies_keeps_columns_of_any_name(spark, name):
+    rows = [(1, "a", "x"), (2, "A", "y"), (3, "b", None), (4, None, "z"), (3, "b", "w"), (None, "c", "v")]
+    kept = exact_dedup.drop_copies(spark.createDataFrame(rows, f"doc_id long, text string, {name} string"))
+    assert kept.columns == ["doc_id", "text", name]
+    got = {(r.doc_id, r.text): r[2] for r in kept.collect()}
+    assert got.pop((3, "b")) in (None, "w")
+    assert got == {(2, "A"): "y", (4, None): "z", (None, "c"): "v"}
+
+
+def test_all_stages_of_the_pipeline(spark, tmp_path):
+    """Made-up documents: clean ones, insults, exact and near copies, with columns named like the stages' own."""
+    clean = [f"{i} calm {WORDS} {' '.join(f'own{i}x{j}' for j in range(150))}" for i in range(80)]
+    toxic = [f"you blockhead {i} blockhead" for i in range(20)]
+    texts = clean + toxic + [clean[0].upper(), clean[1] + " end", None, ""]
+    rows = [(i, t, "a", "b", "c", "d") for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, _rows string, _kept string, _id string, _digest string").write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(i, 0, int(i >= 80)) for i in range(100)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    # The upper-case copy has the larger id, the near copy the larger id too; one row without text stays.
+    assert {r.doc_id for r in packed.collect()} == {*range(1, 80), 100, 103}
+
+
 def test_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(40, 8))

@@ -6,7 +6,6 @@ import hashlib
 import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pandas as pd
 import regex
@@ -132,24 +131,6 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
-@lru_cache(maxsize=1)
-def shared_automaton(vocabulary: str) -> Automaton:
-    """One automaton for all tasks that a Python worker runs."""
-    return Automaton(vocabulary)
-
-
-def token_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """One row per document: ``doc_id`` and ``n_tokens``, counted as in :func:`encode_documents`."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = shared_automaton(vocabulary).encode
-        for batch in batches:
-            counts = [sum([w[1] for w in encode(text or "")]) for text in batch.text]
-            yield pd.DataFrame({"doc_id": batch.doc_id.astype("Int64"), "n_tokens": counts})
-
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, n_tokens long")
-
-
 def default_vocabulary() -> str:
     """The 50k byte-level vocabulary in ``TOKENIZER_DIR``."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

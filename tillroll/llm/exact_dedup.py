@@ -60,20 +60,14 @@ def exact_dedup(docs: DataFrame) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each distinct text and all its columns unchanged."""
-    dropped = (
-        exact_dedup(docs)
-        .groupBy("doc_id", "text_sha256")
-        .agg(F.count("*").alias("_rows"), F.max("kept").alias("_kept"))
-        .where("_rows > 1 OR NOT _kept")
+    rows = exact_dedup(docs).groupBy("doc_id", "text_sha256").agg(F.count("*").alias("rows"), F.max("kept").alias("kept"))
+    dropped = stored(rows.where("rows > 1 OR NOT kept"), "dropped")
+    # All columns travel in one, so none of their names can clash with those of the join.
+    marked = docs.select("doc_id", F.sha2(lower_ascii(F.col("text")), 256).alias("sha"), F.struct("*").alias("doc")).join(
+        dropped.withColumnRenamed("doc_id", "id"), F.expr("doc_id <=> id AND sha = text_sha256"), "left"
     )
-    dropped = stored(dropped, "dropped").withColumnsRenamed({"doc_id": "_id", "text_sha256": "_sha"})
-    digest = F.sha2(lower_ascii(F.col("text")), 256)
-    marked = docs.withColumn("_digest", digest).join(
-        dropped, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_sha")), "left"
-    )
-    single = marked.where("_rows IS NULL")
-    repeated = marked.where("_rows > 1 AND _kept").dropDuplicates(["_id", "_sha"])
-    return single.unionByName(repeated).select(docs.columns)
+    repeated = marked.where("rows > 1 AND kept").dropDuplicates(["doc_id", "sha"])
+    return marked.where("rows IS NULL").unionByName(repeated).select("doc.*")
 
 
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,13 +18,16 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 #: Elements that stay inside a line of text.
 INLINE = {"a", "abbr", "b", "bdi", "cite", "code", "em", "font", "i", "kbd", "mark", "q", "s", "small", "span", "strong", "sub", "sup", "time", "u"}
 #: Elements that never hold the main text.
-OUTSIDE = {"head", "script", "style", "noscript", "template", "nav", "footer", "aside", "form", "button", "select", "textarea", "iframe", "svg", "dialog"}
+OUTSIDE = {"head", "script", "style", "noscript", "template", "nav", "footer", "aside", "button", "select", "textarea", "iframe", "svg", "dialog"}
 #: Class, id or role words that mark menus, notices, adverts and comments.
-NOTICE = re.compile(
-    r"(^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|masthead|menu|nav\w*|newsletter|notice|popup|"
-    r"promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)($|[\s_-])",
-    re.I,
+WORDS = (
+    r"(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|footer|masthead|menu|nav\w*|newsletter|notice|popup|"
+    r"promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)"
 )
+NOTICE = re.compile(rf"(^|[\s_-]){WORDS}($|[\s_-])", re.I)
+#: Elements whose id often repeats a heading, as in "related-work"; only a whole word or a mention of comments counts there.
+TITLED = {"section", "h1", "h2", "h3", "h4", "h5", "h6"}
+TITLED_NOTICE = re.compile(rf"^{WORDS}$|(^|[_-])comments?($|[_-])", re.I)
 #: Elements that can hold a whole article; others only hold parts of one.
 HOLDERS = {"html", "body", "main", "article", "section", "div", "td"}
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
@@ -57,9 +60,9 @@ class Blocks(HTMLParser):
             self.parts = []
 
     def blocks(self) -> list[Block]:
-        """The blocks with text outside notices.
+        """The blocks with text outside notices and forms.
 
-        An element named like a notice is one unless it holds the page's core or most of the core's text.  The core is
+        A form, or an element named like a notice, is one unless it holds the page's core or most of the core's text.  The core is
         the article element with the most text, or else the main element, if it has a quarter of the page's text.
         """
         size: dict[int, int] = defaultdict(int)
@@ -96,13 +99,14 @@ class Blocks(HTMLParser):
             return
         if tag in ("p", "li") and self.stack:
             self.close_open(tag)
-        marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+        marks = " ".join(v or "" for k, v in attrs if k in ("class", "role") or k == "id" and tag not in TITLED)
+        title = dict(attrs).get("id") or "" if tag in TITLED else ""
         in_article = any(e[0] in ("article", "main") for e in self.stack)
         hidden = tag in OUTSIDE or (tag == "header" and not in_article)
         self.count += 1
         if tag in ("article", "main"):
             self.articles[self.count] = tag
-        elif tag not in ("html", "body") and NOTICE.search(marks):
+        elif tag == "form" or tag not in ("html", "body") and (NOTICE.search(marks) or TITLED_NOTICE.search(title)):
             self.notices.add(self.count)
         self.stack.append((tag, self.count, hidden or bool(self.stack and self.stack[-1][2])))
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.bpe import default_vocabulary, token_counts
+from tillroll.llm.bpe import SPLIT, byte_letters, default_vocabulary
 from tillroll.sources.tables import load
 
 CAPACITIES = (1024, 2048, 4096, 8192)
@@ -17,6 +19,31 @@ CAPACITIES = (1024, 2048, 4096, 8192)
 WINDOW = 100_000
 
 
+def load_encoding(vocabulary: str) -> tiktoken.Encoding:
+    """The encoding of a byte-level tokenizer file, whose ids follow the order of the merges."""
+    with open(vocabulary, encoding="utf-8") as file:
+        spec = json.load(file)
+    letters = byte_letters()
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    ranks = {bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
+    return tiktoken.Encoding("packing", pat_str=SPLIT.pattern, mergeable_ranks=ranks, special_tokens=special)
+
+
+def token_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """One row per document: ``doc_id`` and ``n_tokens``, the tokens of its whole text.
+
+    Packing needs no ids, so a compiled encoder counts them.  It lives as long as its task.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoding = load_encoding(vocabulary)
+        for batch in batches:
+            counts = [len(encoding.encode(text or "", allowed_special="all")) for text in batch.text]
+            yield pd.DataFrame({"doc_id": batch.doc_id.astype("Int64"), "n_tokens": counts})
+
+    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, n_tokens long")
+
+
 def pack(lengths: Sequence[int], capacities: Sequence[int] = CAPACITIES, overhead: int = 64) -> list[tuple[int, int, int]]:
     """Pack pieces, each at most the largest capacity: per piece its bin, its offset and the bin's final capacity.
 
