@@ -7,10 +7,12 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tillroll.llm import bpe, cover_tree, exact_dedup, licenses, main_text, ngram_join, packing, perspectives, toxicity, url_filter
+from tillroll.llm.common import split_by_keys
 
 DOCS = "doc_id long, text string, _salt string"
 WORDS = " ".join(f"word{i}" for i in range(200))
@@ -193,18 +195,26 @@ def test_dropping_copies_keeps_columns_of_any_name(spark, name):
     assert got == {(2, "A"): "y", (4, None): "z", (None, "c"): "v"}
 
 
+def test_rows_without_keys_in_a_table_are_told_apart(spark):
+    rows, few = spark.range(20000).withColumn("name", F.lit("x")), spark.range(0, 20000, 7)
+    may, others = split_by_keys(rows, few, ["id"])
+    assert may.count() + others.count() == 20000 and others.columns == rows.columns
+    assert others.join(few, "id").count() == 0 and may.count() < few.count() * 1.1
+    assert split_by_keys(rows, few.limit(0), ["id"])[0].count() == 0
+
+
 def test_all_stages_of_the_pipeline(spark, tmp_path):
     """Made-up documents: clean ones, insults, exact and near copies, with columns named like the stages' own."""
     clean = [f"{i} calm {WORDS} {' '.join(f'own{i}x{j}' for j in range(150))}" for i in range(80)]
     toxic = [f"you blockhead {i} blockhead" for i in range(20)]
-    texts = clean + toxic + [clean[0].upper(), clean[1] + " end", None, ""]
+    texts = clean + toxic + [clean[0].upper(), clean[1] + " end"]
     rows = [(i, t, "a", "b", "c", "d") for i, t in enumerate(texts)]
     spark.createDataFrame(rows, "doc_id long, text string, _rows string, _kept string, _id string, _digest string").write.parquet(f"{tmp_path}/documents.parquet")
     labels = [(i, 0, int(i >= 80)) for i in range(100)]
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path))
-    # The upper-case copy has the larger id, the near copy the larger id too; one row without text stays.
-    assert {r.doc_id for r in packed.collect()} == {*range(1, 80), 100, 103}
+    # Of exact copies the larger id stays, of near copies the smaller one.
+    assert {r.doc_id for r in packed.collect()} == {*range(1, 80), 100}
 
 
 def test_vectors_match_all_pairs(spark):

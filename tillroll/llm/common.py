@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from tillroll.session import run_folder
 
 SALTS = 32
+#: Bits, as a power of two, of the map that tells which rows need a join: 8 MB, however many keys there are.
+MAP_BITS = 26
+#: Bits of one piece of the map.
+PIECE_BITS = 15
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -27,6 +31,22 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], spread: Col
     return rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(SALTS))).join(salted, [*keys, "_salt"], how).drop("_salt")
 
 
+def split_by_keys(rows: DataFrame, few: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose ``keys`` may occur in ``few``, and the others, whose keys surely don't.
+
+    So only the first part, with its texts, has to be shuffled to join ``few``.  A bit map of the keys' hashes, of
+    fixed size, is sent to all tasks.  The more keys there are, the more of the other rows fall into the first part.
+    """
+    place = F.pmod(F.xxhash64(*keys), F.lit(1 << MAP_BITS))
+    piece, within = F.shiftright(place, PIECE_BITS), place.bitwiseAND((1 << PIECE_BITS) - 1)
+    pieces = few.groupBy(piece.alias("_piece")).agg(F.bitmap_construct_agg(within).alias("_bits"))
+    held = rows.withColumns({"_piece": piece, "_bit": within}).join(F.broadcast(pieces), "_piece", "left")
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright("_bit", 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    held = held.withColumn("_byte", F.coalesce(byte, F.lit(0)))
+    may = F.expr("(_byte >> int(_bit & 7)) & 1") == 1
+    return held.where(may).select(rows.columns), held.where(~may).select(rows.columns)
+
+
 def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z lower-cased and every other character unchanged; NULL becomes empty."""
     return F.translate(F.coalesce(text, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

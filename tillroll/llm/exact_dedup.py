@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import join_groups, lower_ascii, stored
+from tillroll.llm.common import join_groups, lower_ascii, split_by_keys, stored
 from tillroll.sources.tables import load
 
 #: A chunk ends at the first sentence or line end after 1,024 characters, or after 8,192 characters without one.
@@ -63,11 +65,12 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     rows = exact_dedup(docs).groupBy("doc_id", "text_sha256").agg(F.count("*").alias("rows"), F.max("kept").alias("kept"))
     dropped = stored(rows.where("rows > 1 OR NOT kept"), "dropped")
     # All columns travel in one, so none of their names can clash with those of the join.
-    marked = docs.select("doc_id", F.sha2(lower_ascii(F.col("text")), 256).alias("sha"), F.struct("*").alias("doc")).join(
-        dropped.withColumnRenamed("doc_id", "id"), F.expr("doc_id <=> id AND sha = text_sha256"), "left"
-    )
-    repeated = marked.where("rows > 1 AND kept").dropDuplicates(["doc_id", "sha"])
-    return marked.where("rows IS NULL").unionByName(repeated).select("doc.*")
+    marked = docs.select("doc_id", F.sha2(lower_ascii(F.col("text")), 256).alias("text_sha256"), F.struct("*").alias("doc"))
+    copies, single = split_by_keys(marked, dropped, ["doc_id", "text_sha256"])
+    copies = copies.join(dropped.toDF("id", "sha", "rows", "kept"), F.expr("doc_id <=> id AND text_sha256 = sha"), "left")
+    repeated = copies.where("rows > 1 AND kept").dropDuplicates(["doc_id", "text_sha256"])
+    parts = [single, copies.where("rows IS NULL"), repeated]
+    return reduce(DataFrame.unionByName, (part.select("doc.*") for part in parts))
 
 
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import components, join_groups, stored
+from tillroll.llm.common import components, join_groups, split_by_keys, stored
 from tillroll.sources.tables import load
 
 #: Words in a shingle, and the Jaccard similarity from which on two sets of shingles link, unless given.
@@ -214,8 +214,9 @@ def ngram_join(docs: DataFrame, length: int = SHINGLE, similarity: float = SIMIL
     seeded = classes.select("set_id", "n", F.explode("seeds").alias("seed"))
     shared = seeded.groupBy("seed").agg(F.min("set_id").alias("region"), F.count("*").alias("times")).where("times > 1")
     members = stored(seeded.join(shared, "seed").select("region", "set_id", "n").distinct(), "members")
-    wanted = classes.join(members.select("set_id").distinct(), "set_id", "left_semi").select("doc_id").distinct()
-    sets = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").select("text")
+    wanted = classes.join(members.select("set_id").distinct(), "set_id", "left_semi").select("doc_id")
+    sets, _ = split_by_keys(docs.select("doc_id", "text"), wanted, ["doc_id"])
+    sets = sets.select("text")
     sets = sets.mapInPandas(lambda batches: _sets(batches, length), "set_id long, items array<long>")
     links = region_links(members, stored(sets.dropDuplicates(["set_id"]), "sets"), similarity)
     parts = classes.select("set_id", "doc_id", "size").join(components(links).withColumnRenamed("id", "set_id"), "set_id", "left")
@@ -228,9 +229,14 @@ def ngram_join(docs: DataFrame, length: int = SHINGLE, similarity: float = SIMIL
 
 
 def keep_one_of_each(docs: DataFrame, length: int = SHINGLE, similarity: float = SIMILARITY) -> DataFrame:
-    """``docs`` with one document, that of the smallest doc_id, of each group of near duplicates."""
+    """``docs`` with one document, that of the smallest doc_id, of each group of near duplicates.
+
+    Rows that share a doc_id stay or go together.
+    """
     dropped = stored(ngram_join(docs, length, similarity).where("component_id <> doc_id").select("doc_id").distinct(), "near")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    # All columns travel in one, so none of their names can clash with those of the join.
+    near, others = split_by_keys(docs.select("doc_id", F.struct("*").alias("doc")), dropped, ["doc_id"])
+    return others.unionByName(near.join(dropped, "doc_id", "left_anti")).select("doc.*")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
