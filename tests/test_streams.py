@@ -4,14 +4,16 @@ import datetime as dt
 import json
 import os
 from collections import Counter
+from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators import messages
 from tillroll.plans import streams
-from tillroll.schema import MESSAGE_SCHEMA
+from tillroll.schema import CHECKOUT_SCHEMA, MESSAGE_SCHEMA
 from tillroll.sources import tables
+from tillroll.streaming import enrichment
 
 
 @pytest.fixture(scope="module")
@@ -123,6 +125,28 @@ def test_sales_are_late_by_the_sales_before_them(spark, tmp_path):
     assert closed == {1: 1001, 2: 1, 3: 1, 4: 1, 5: 1}
 
 
+def test_customers_added_between_batches_are_found(spark, tmp_path):
+    """Made-up checkouts: the second batch meets a customer who was not in the table before, and a changed name."""
+    day = lambda n, h=0, tz=dt.timezone.utc: dt.datetime(2026, 9, n, h, tzinfo=tz)
+    customers = "customer_id long, valid_from timestamp, valid_to timestamp, customer_name string, country string, segment string"
+    spark.createDataFrame([(9, "desk", "office", D("2.50"))], "product_id long, product_name string, category string, unit_price decimal(18,2)").write.parquet(f"{tmp_path}/products")
+
+    def run(facts, versions):
+        tables.replace_table(spark.createDataFrame(versions, customers), f"{tmp_path}/customers")
+        spark.createDataFrame(facts, CHECKOUT_SCHEMA).write.mode("append").parquet(f"{tmp_path}/facts")
+        stream = tables.stream_table(spark, f"{tmp_path}/facts", CHECKOUT_SCHEMA)
+        enrichment.start_enrichment(stream, f"{tmp_path}/customers", f"{tmp_path}/products", f"{tmp_path}/out", f"{tmp_path}/ck").awaitTermination()
+
+    run([(1, 1, 9, day(3, 5, None), 2), (2, 2, 9, day(3, 5, None), 1)], [(1, day(1, 7), None, "Ann", "FR", "s")])
+    changed = [(1, day(1, 7), day(4), "Ann", "FR", "s"), (1, day(4), day(5, 1), "Bea", "FR", "s"), (1, day(5, 1), day(5, 2), "Cy", "FR", "s"), (1, day(5, 2), None, "Di", "FR", "s")]
+    run([(3, 1, 8, day(4, 1, None), 1), (4, 2, 9, day(5, 1, None), 1), (5, 1, 9, day(5, 9, None), None), (6, 1, 9, day(6, 0, None), 1), (7, None, 9, day(6, 0, None), 1)], [*changed, (2, day(4, 1), None, "New", None, None)])
+    got = {r.sale_id: (r.customer_name, r.product_name, r.amount) for r in spark.read.parquet(f"{tmp_path}/out").collect()}
+    assert got == {
+        1: ("Ann", "desk", D("5.00")), 2: (None, "desk", D("2.50")), 3: ("Bea", None, None), 4: ("New", "desk", D("2.50")),
+        5: ("Bea", "desk", None), 6: ("Di", "desk", D("2.50")), 7: (None, "desk", D("2.50")),
+    }
+
+
 def test_stream_summaries_follow_appends(spark, data_dir):
     """Sales appended while the summary stream runs are folded into the touched days."""
     from tillroll.operators import summaries

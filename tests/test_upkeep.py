@@ -151,3 +151,18 @@ def test_validation_routes_messages(spark, folder):
     stored = tables.read_partitioned_sales(spark, f"{run}/sales").drop("ingested_at")
     valid = messages.validate_messages(msgs).where("is_valid").select("payload")
     assert _multiset(stored) == _multiset(messages.decode_messages(valid).drop("ingested_at"))
+
+
+def test_preview_shows_rows_with_the_total(spark, folder):
+    sales = tables.load_sales(spark, folder)
+    rows = reports.preview(sales, 7).collect()
+    known = _multiset(sales)
+    assert len(rows) == 7 and all(r[-1] == sales.count() for r in rows)
+    assert all(tuple(r)[: len(SALES_SCHEMA)] in known for r in rows)
+
+
+def test_published_checkouts_decode_to_the_enriched_facts(spark, folder):
+    published = upkeep.publish_sales(spark, folder)
+    back = messages.decode_messages(published.select(F.col("payload").cast("binary").alias("payload")))
+    enriched = upkeep.enrich_sales(spark, folder).withColumn("event_time", F.col("event_time").cast("timestamp"))
+    assert _multiset(back.select(*enriched.columns)) == _multiset(enriched)

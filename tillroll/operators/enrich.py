@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import wire
 from tillroll.functions.money import line_amount
+from tillroll.functions.wire import DAY_MICROS
 from tillroll.schema import TEXT_COLUMNS
 
 
@@ -38,6 +39,35 @@ def enrich_sales(facts: DataFrame, customers: DataFrame, products: DataFrame) ->
     )
 
 
+def enrich_as_of_day(facts: DataFrame, versions: DataFrame, products: DataFrame) -> DataFrame:
+    """As :func:`enrich_sales`, with the customer's version in force at the start of the fact's day.
+
+    ``versions`` has customer_id, valid_from, valid_to (NULL while current) and the attributes; ``event_time`` is UTC
+    wall-clock time.  A version counts if it was valid at some midnight, so a customer keeps at most one per day.
+    Those travel as one list per customer, which joins each fact once however often the customer changed.
+    """
+
+    def next_midnight(time: str) -> Column:
+        """Number of the first day that starts at or after ``time``."""
+        return F.ceil(F.unix_micros(time) / DAY_MICROS)
+
+    spans = versions.select(
+        "customer_id",
+        F.struct(
+            next_midnight("valid_from").alias("first"), next_midnight("valid_to").alias("end"), "customer_name", "country", "segment"
+        ).alias("version"),
+    )
+    held = spans.where("version.end IS NULL OR version.first < version.end").groupBy("customer_id").agg(F.collect_list("version").alias("versions"))
+    day = F.unix_date(F.to_date("event_time"))
+    of_day = F.filter("versions", lambda v: (v["first"] <= day) & (v["end"].isNull() | (day < v["end"])))
+    found = facts.join(held, "customer_id", "left").withColumn("version", F.get(of_day, F.lit(0))).drop("versions")
+    joined = found.join(products.select("product_id", "product_name", "category", "unit_price"), "product_id", "left")
+    return joined.select(
+        "sale_id", "customer_id", "product_id", "event_time", "quantity", line_amount(F.col("quantity"), F.col("unit_price")).alias("amount"),
+        "version.customer_name", "product_name", "category", "version.country", "version.segment",
+    )
+
+
 def with_dimensions(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """``sales`` with the dimensions' name, country and segment of the customer and name and category of the product.
 
