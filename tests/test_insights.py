@@ -19,6 +19,7 @@ CASES = [
     (insights.customer_scores, insights.CUSTOMER_SCORES_SQL),
     (insights.products_bought_together, insights.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (insights.stored_summary_report, insights.STORED_SUMMARY_REPORT_SQL),
+    (insights.sales_quality_report, insights.SALES_QUALITY_REPORT_SQL),
 ]
 
 

@@ -10,6 +10,11 @@ from tillroll.operators.messages import decode_messages
 from tillroll.schema import SALES_COLUMNS
 
 
+def copy_order() -> list[str]:
+    """Columns that order the copies of one sale: first ingested first, then by the others, NULL first."""
+    return ["ingested_at", *(c for c in SALES_COLUMNS if c not in ("sale_id", "event_time", "ingested_at"))]
+
+
 def dedup_sales(sales: DataFrame) -> DataFrame:
     """Keep the first ingested copy of each sale, identified by (sale_id, event_time).
 
@@ -21,10 +26,7 @@ def dedup_sales(sales: DataFrame) -> DataFrame:
     """
     keyed = sales.where(F.col("sale_id").isNotNull() & F.col("event_time").isNotNull())
     unkeyed = sales.where(F.col("sale_id").isNull() | F.col("event_time").isNull())
-    rest = [c for c in SALES_COLUMNS if c not in ("sale_id", "event_time", "ingested_at")]
-    first = keyed.groupBy("sale_id", "event_time").agg(
-        F.min_by(F.struct(*SALES_COLUMNS), F.struct("ingested_at", *rest)).alias("row")
-    )
+    first = keyed.groupBy("sale_id", "event_time").agg(F.min_by(F.struct(*SALES_COLUMNS), F.struct(*copy_order())).alias("row"))
     return first.select("row.*").unionByName(unkeyed.select(*SALES_COLUMNS))
 
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import baskets, customers, reports, summaries
+from tillroll.operators import baskets, customers, quality, reports, summaries
 from tillroll.plans import jobs
 from tillroll.plans.reports import COUNTRY_SUMMARY_SQL, CUSTOMER_DAY_SUMMARY_SQL, SEGMENT_SUMMARY_SQL
 from tillroll.session import run_folder
@@ -29,6 +29,15 @@ def stored_summary_report(spark: SparkSession, folder: str, fmt: str = "parquet"
     return reports.summary_lines(*(tables.read_table(spark, path, fmt) for path in paths))
 
 
+def sales_quality_report(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
+    """Failures of each data quality rule per day; the failing sales are stored with the rules they break."""
+    path = f"{run_folder(spark, 'sales-quality')}/failing"
+    sales = tables.load_sales(spark, folder)
+    failing = quality.failing_sales(sales, tables.load(spark, folder, "customer_accounts"), tables.load(spark, folder, "products"))
+    tables.replace_table(failing, path, fmt)
+    return quality.quality_report(sales, tables.read_table(spark, path, fmt))
+
+
 def active_customers(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
     """Distinct customers of the last 7 and 30 days, from one stored sketch per day."""
     path = f"{run_folder(spark, 'active-customers')}/days"
@@ -94,6 +103,34 @@ SELECT product_a, product_b, baskets,
 FROM pairs JOIN held x ON product_a = x.product_id JOIN held y ON product_b = y.product_id
 """
 
+SALES_QUALITY_REPORT_SQL = """
+WITH rows AS (SELECT row_number() OVER () AS row, * FROM sale_records),
+copies AS (
+  SELECT row, row_number() OVER (PARTITION BY sale_id, event_time ORDER BY ingested_at,
+         customer_id NULLS FIRST, product_id NULLS FIRST, quantity NULLS FIRST, amount NULLS FIRST, customer_name NULLS FIRST,
+         product_name NULLS FIRST, category NULLS FIRST, country NULLS FIRST, segment NULLS FIRST, sale_date NULLS FIRST) AS copy
+  FROM rows WHERE sale_id IS NOT NULL AND event_time IS NOT NULL),
+judged AS (
+  SELECT s.sale_date, [
+    s.sale_id IS NULL OR s.product_id IS NULL OR quantity IS NULL OR amount IS NULL,
+    event_time IS NULL,
+    coalesce(copy > 1, false),
+    s.customer_id IS NOT NULL AND c.customer_id IS NULL,
+    s.product_id IS NOT NULL AND p.product_id IS NULL,
+    c.customer_id IS NOT NULL AND (s.customer_name IS DISTINCT FROM c.customer_name OR s.country IS DISTINCT FROM c.country
+                                   OR s.segment IS DISTINCT FROM c.segment),
+    p.product_id IS NOT NULL AND (s.product_name IS DISTINCT FROM p.product_name OR s.category IS DISTINCT FROM p.category),
+    coalesce(amount <> quantity * unit_price, false)] AS broken
+  FROM rows s LEFT JOIN copies USING (row)
+  LEFT JOIN customer_accounts c ON s.customer_id = c.customer_id LEFT JOIN products p ON s.product_id = p.product_id)
+SELECT sale_date, unnest(['missing_value', 'bad_timestamp', 'repeated', 'unknown_customer', 'unknown_product', 'customer_text',
+                          'product_text', 'wrong_amount']) AS rule, checked, unnest(failed) AS failed
+FROM (SELECT sale_date, count(*) AS checked, [count(*) FILTER (broken[1]), count(*) FILTER (broken[2]), count(*) FILTER (broken[3]),
+             count(*) FILTER (broken[4]), count(*) FILTER (broken[5]), count(*) FILTER (broken[6]), count(*) FILTER (broken[7]),
+             count(*) FILTER (broken[8])] AS failed
+      FROM judged GROUP BY sale_date)
+"""
+
 STORED_SUMMARY_REPORT_SQL = f"""
 WITH customer_day AS ({CUSTOMER_DAY_SUMMARY_SQL}), country AS ({COUNTRY_SUMMARY_SQL}), segment AS ({SEGMENT_SUMMARY_SQL}),
 lines AS (
