@@ -6,7 +6,8 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from tests.golden import golden_sales
-from tillroll.operators import messages
+from tillroll.operators import messages, versions
+from tillroll.schema import MESSAGE_SCHEMA
 
 
 def _decode(spark, payloads):
@@ -105,3 +106,18 @@ def test_encode_then_decode_is_identity(spark):
     before = sorted(tuple(r) for r in sales.select(*wire_cols).collect())
     after = sorted(tuple(r) for r in decoded.select(*wire_cols).collect())
     assert before == after
+
+
+def test_renamed_and_moved_keys_fill_the_same_columns(spark):
+    """Made-up messages: a version with the amount in cents, then one with the customer's name in an object."""
+    at = lambda h: dt.datetime(2026, 9, 1, h, tzinfo=dt.timezone.utc)
+    names = {"sale_id": "vente_id", "amount": "montant", "customer_name": "client_nom"}
+    later = {2: {"amount": ("cents", 100)}, 3: {"amount": ("cents", 100), "customer_name": ("client.nom", None)}}
+    registry = [(v, at(v), c, *later.get(v, {}).get(c, (k, None))) for v in (1, 2, 3) for c, k in names.items()]
+    sent = [(0, '{"vente_id": 1}'), (1, '{"vente_id": 1, "montant": 2.5, "client_nom": "Ann"}'), (2, '{"vente_id": 2, "cents": 250, "client_nom": "Ann", "montant": 9}'),
+            (3, '{"vente_id": 3, "cents": "x", "client": {"nom": "Ann"}}'), (4, '{"vente_id": 4, "cents": 1, "client": 7}'), (5, "junk")]
+    messages = spark.createDataFrame([(0, h, at(h), bytearray(text.encode())) for h, text in sent], MESSAGE_SCHEMA)
+    rows = versions.decode_versions(messages, spark.createDataFrame(registry, versions.REGISTRY_SCHEMA)).orderBy("msg_offset").collect()
+    assert [(r.schema_version, r.sale_id, r.amount and str(r.amount), r.customer_name) for r in rows] == [
+        (None, None, None, None), (1, 1, "2.50", "Ann"), (2, 2, "2.50", "Ann"), (3, 3, None, "Ann"), (3, 4, "0.01", None), (3, None, None, None),
+    ]

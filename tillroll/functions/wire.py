@@ -41,8 +41,8 @@ def as_array(text: Column) -> Column:
     return F.concat(F.lit("["), text, F.lit("]"))
 
 
-def decode_json(text: Column) -> Column:
-    """Parse a sale object against the fixed 11-key wire schema (unknown keys ignored).
+def decode_json(text: Column, schema: T.StructType = WIRE_SCHEMA) -> Column:
+    """Parse a sale object against the fixed wire schema (unknown keys ignored).
 
     Text that is not exactly one JSON object (an array, a bare value, a second
     object, trailing junk) gives NULL, so every wire field of that message is
@@ -50,7 +50,7 @@ def decode_json(text: Column) -> Column:
     follows the object.
     """
     options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
-    records = F.from_json(as_array(text), T.ArrayType(WIRE_SCHEMA), options)
+    records = F.from_json(as_array(text), T.ArrayType(schema), options)
     single = F.get(F.filter(F.array(records), lambda r: F.size(r) == 1), F.lit(0))
     return F.when(is_object_text(text), F.get(single, F.lit(0)))
 
