@@ -35,6 +35,15 @@ def test_exact_dedup(docs):
     assert exact_dedup.drop_copies(docs).count() == 8
 
 
+def test_recipes_decide_which_texts_are_equal(spark):
+    texts = [(1, "x" * 9000 + "a"), (2, "x" * 9000 + "a"), (3, "x" * 9000 + "b"), (4, None), (5, "")]
+    recipes = exact_dedup.chunk_recipes(spark.createDataFrame(texts, "doc_id long, text string"))
+    keep = lambda rows: [r.keep_id for r in exact_dedup.match_recipes(rows).orderBy("doc_id").collect()]
+    assert keep(recipes) == [2, 2, 3, 5, 5]
+    swapped = F.when(F.col("doc_id") == 1, F.reverse("recipe")).otherwise(F.col("recipe"))
+    assert keep(recipes.withColumn("recipe", swapped)) == [1, 2, 3, 5, 5]
+
+
 def test_ngram_join_matches_all_pairs(docs):
     got = {r.doc_id: r for r in ngram_join.ngram_join(docs).collect()}
     assert [got[i].component_id for i in (1, 2, 3, 4, 5, 6, 7, 8, 9)] == [1, 1, 1, 4, 5, 6, 7, 8, 9]

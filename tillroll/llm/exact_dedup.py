@@ -27,20 +27,17 @@ def chunk_recipes(docs: DataFrame) -> DataFrame:
         "doc_id",
         F.monotonically_increasing_id().alias("row_id"),
         F.sha2("text", 256).alias("text_sha256"),
-        F.length("text").alias("n_chars"),
         chunks.alias("recipe"),
     )
 
 
-def verify_chunks(recipes: DataFrame) -> DataFrame:
-    """Group recipes into classes of equal texts: ``recipe``, ``text_sha256``, the survivor and the class size.
+def equal_recipes(recipes: DataFrame) -> DataFrame:
+    """Classes of rows with the same ordered identifiers: ``recipe``, the survivor and the class size.
 
-    Two documents are equal when their ordered identifiers agree; the digest and length of the whole text, part of
-    the key, verify the identifiers.
+    An identifier is a digest of the whole chunk, and the chunks of a text are all of it in order.  So equal lists mean
+    equal texts, and the texts themselves need not be compared.
     """
-    return recipes.groupBy("recipe", "text_sha256", "n_chars").agg(
-        F.max(F.struct("doc_id", "row_id")).alias("survivor"), F.count("*").alias("group_size")
-    )
+    return recipes.groupBy("recipe").agg(F.max(F.struct("doc_id", "row_id")).alias("survivor"), F.count("*").alias("group_size"))
 
 
 def exact_dedup(docs: DataFrame) -> DataFrame:
@@ -49,9 +46,13 @@ def exact_dedup(docs: DataFrame) -> DataFrame:
     Texts are equal when identical after lower-casing A-Z; NULL counts as empty.  The largest doc_id stays, NULL ids
     last; of rows that repeat that id one stays.  Only recipes are shuffled, never texts.
     """
-    recipes = stored(chunk_recipes(docs), "recipes")
-    groups = verify_chunks(recipes).where("group_size > 1").select("text_sha256", "survivor", "group_size")
-    return join_groups(recipes, groups, ["text_sha256"], F.col("row_id")).select(
+    return match_recipes(stored(chunk_recipes(docs), "recipes"))
+
+
+def match_recipes(recipes: DataFrame) -> DataFrame:
+    """The result of :func:`exact_dedup` for the recipes of :func:`chunk_recipes`; the texts' digests take no part."""
+    groups = equal_recipes(recipes).where("group_size > 1")
+    return join_groups(recipes, groups, ["recipe"], F.col("row_id")).select(
         "doc_id",
         F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("survivor.doc_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
