@@ -39,6 +39,13 @@ def enrich_sales(facts: DataFrame, customers: DataFrame, products: DataFrame) ->
     )
 
 
+def priced(facts: DataFrame, products: DataFrame) -> DataFrame:
+    """``facts`` with the line amount at the product's price; NULL for an unknown product or price."""
+    prices = products.select("product_id", "unit_price")
+    amount = line_amount(F.col("quantity"), F.col("unit_price"))
+    return facts.join(prices, "product_id", "left").withColumn("amount", amount).drop("unit_price")
+
+
 def enrich_as_of_day(facts: DataFrame, versions: DataFrame, products: DataFrame) -> DataFrame:
     """As :func:`enrich_sales`, with the customer's version in force at the start of the fact's day.
 

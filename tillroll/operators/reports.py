@@ -178,7 +178,7 @@ def distinct_counts(sales: DataFrame, columns: list[str] = DESCRIPTIVE_COLUMNS)
         ).alias("pair")
     ).select("pair.column_name", "pair.value")
     counts = pairs.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
-    names = sales.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    names = sales.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, columns))).alias("column_name"))
     return names.join(counts, "column_name", "left").select(
         "column_name", F.coalesce("distinct_values", F.lit(0)).alias("distinct_values")
     )

@@ -76,6 +76,17 @@ def _customer_days(grouped: DataFrame, loyal_purchases: int, standard_spend: int
     ).select(*CUSTOMER_DAY_COLUMNS)
 
 
+def checkout_customer_days(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """The customer-day summary of sales that only name their customer by id.
+
+    An id has one name, country and segment, so sales are grouped by id and day first and described afterwards: a
+    customer with a large share of all sales is reduced in every task before any join.
+    """
+    grouped = sales.groupBy("customer_id", "sale_date").agg(*_basket_measures())
+    named = grouped.join(customers.select("customer_id", "customer_name", "country", "segment"), "customer_id", "left")
+    return _customer_days(named, LOYAL_PURCHASES, STANDARD_SPEND, PREMIUM_SPEND)
+
+
 def summaries_of(grouped: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The customer-day, country and segment summaries from one grouping of the sales.
 

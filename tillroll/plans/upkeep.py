@@ -118,10 +118,9 @@ def enrich_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def checkout_customer_days(spark: SparkSession, folder: str) -> DataFrame:
     """Checkout facts enriched and summarised per customer and local day."""
-    sales = enrich.enrich_sales(*_checkout_inputs(spark, folder)).withColumn(
-        "sale_date", F.to_date(F.col("event_time"))
-    )
-    return summaries.customer_day_summary(sales)
+    facts, customers, products = _checkout_inputs(spark, folder)
+    sales = enrich.priced(facts, products).withColumn("sale_date", F.to_date("event_time"))
+    return summaries.checkout_customer_days(sales, customers)
 
 
 def publish_sales(spark: SparkSession, folder: str) -> DataFrame:
