@@ -19,7 +19,7 @@ SHINGLE, SIMILARITY = 3, 0.9
 #: Min-hashes in each seed, and the probability that two linked documents share no seed.
 HASHES, MISS = 4, 1e-9
 #: A region of at most so many members and shingles is compared in one task; larger ones are split.
-MEMBERS, SHINGLES = 256, 2_000_000
+MEMBERS, SHINGLES = 4096, 2_000_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BYTES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
@@ -112,29 +112,46 @@ def compare_region(rows: pd.DataFrame, similarity: float) -> pd.DataFrame:
     sizes = np.array([len(i) for i in rows["items"]])
     items = np.concatenate(list(rows["items"])).astype(np.int64)
     order = np.argsort(items, kind="stable")
-    items, owner = items[order], np.repeat(np.arange(len(ids)), sizes)[order]
-    _, column, times = np.unique(items, return_inverse=True, return_counts=True)
-    shared = times[column] > 1
-    owner, column = owner[shared], np.unique(column[shared], return_inverse=True)[1]
-    both = np.zeros((len(ids), len(ids)))
-    for first in range(0, int(column.max(initial=-1)) + 1, 4096):
-        low, high = np.searchsorted(column, [first, first + 4096])
-        has = np.zeros((len(ids), 4096), np.float32)
-        has[owner[low:high], column[low:high] - first] = 1
-        both += has @ has.T
+    owner, items = np.repeat(np.arange(len(ids)), sizes)[order], items[order]
+    starts = np.flatnonzero(np.concatenate(([True], items[1:] != items[:-1]))) if len(items) else np.empty(0, int)
+    both = _common_items(owner, starts, np.diff(np.append(starts, len(items))), len(ids))
     p, q = slope(similarity)
-    linked = p * (sizes[:, None] + sizes - 2 * both) <= q * (n[:, None] + n)
-    np.fill_diagonal(linked, True)
-    near = np.arange(len(ids))
-    while True:
-        least = np.where(linked, near, len(ids)).min(axis=1)
-        if (least == near).all():
-            break
-        near = least
+    linked = np.empty(both.shape, bool)
+    for i in range(0, len(ids), 256):
+        apart = sizes[i : i + 256, None] + sizes - 2 * both[i : i + 256].astype(np.int64)
+        linked[i : i + 256] = p * apart <= q * (n[i : i + 256, None] + n)
+    near = np.full(len(ids), -1)
+    for i in range(len(ids)):
+        reached = np.array([i]) if near[i] < 0 else np.empty(0, int)
+        while len(reached):
+            near[reached] = i
+            reached = np.flatnonzero(linked[reached].any(axis=0) & (near < 0))
     moved = near != np.arange(len(ids))
     return pd.DataFrame({"a": ids[moved], "b": ids[near[moved]]})
 
 
+def _common_items(owner: np.ndarray, starts: np.ndarray, times: np.ndarray, members: int) -> np.ndarray:
+    """How many items each two members share; item i is held by the ``times[i]`` members in ``owner`` from ``starts[i]`` on.
+
+    Items that few members hold are counted pair by pair, the others by products of matrices.
+    """
+    both = np.zeros((members, members), np.float32)
+    often = 8 * times >= members
+    for held in np.unique(times[~often & (times > 1)]):
+        first = starts[~often & (times == held)]
+        step = max(1, 2**20 // held**2)
+        for i in range(0, len(first), step):
+            who = owner[first[i : i + step, None] + np.arange(held)]
+            np.add.at(both.reshape(-1), (who[:, :, None] * members + who[:, None, :]).reshape(-1), np.float32(1))
+    starts, times = starts[often & (times > 1)], times[often & (times > 1)]
+    for i in range(0, len(starts), 1024):
+        has = np.zeros((members, 1024), np.float32)
+        for column, (start, held) in enumerate(zip(starts[i : i + 1024], times[i : i + 1024])):
+            has[owner[start : start + held], column] = 1
+        both += has @ has.T
+    return both
+
+
 def _difference(a: str, b: str) -> Column:
     return F.concat(F.array_except(a, b), F.array_except(b, a))
 
