@@ -6,13 +6,14 @@ import os
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tillroll.llm import bpe, cover_tree, exact_dedup, licenses, main_text, ngram_join, packing, perspectives, toxicity, url_filter
-from tillroll.llm.common import split_by_keys
+from tillroll.llm.common import BATCH_BYTES, split_by_keys, texts
 
 DOCS = "doc_id long, text string, _salt string"
 WORDS = " ".join(f"word{i}" for i in range(200))
@@ -67,6 +68,29 @@ def test_ngram_join_of_a_large_region_matches_all_pairs(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in got} == dict(enumerate(want))
 
 
+def test_region_comparison_counts_rare_and_frequent_items_alike():
+    rng = np.random.default_rng(3)
+    bases = [rng.integers(0, 10**9, 60) for _ in range(12)]
+    sets = []
+    for i in range(150):
+        items = bases[min(i % 40, 11)].copy()
+        items[rng.integers(0, 60, i % 6)] = rng.integers(0, 10**9, i % 6)
+        sets.append(np.unique(items))
+    got = ngram_join.compare_region(pd.DataFrame({"set_id": range(150), "n": [len(s) for s in sets], "items": sets}), 0.9)
+    plain = [set(s.tolist()) for s in sets]
+    linked = [[j for j in range(150) if 10 * len(plain[i] & plain[j]) >= 9 * len(plain[i] | plain[j])] for i in range(150)]
+    pairs = {(i, j) for i in range(150) for j in linked[i]}
+    assert _parts(150, zip(got.a, got.b)) == _parts(150, pairs)
+
+
+def _parts(count, pairs):
+    part = list(range(count))
+    for a, b in pairs:
+        low, high = sorted((part[a], part[b]))
+        part = [low if p == high else p for p in part]
+    return part
+
+
 def test_the_pipeline_drops_near_copies_from_0_8_of_five_word_shingles_on(spark):
     words = WORDS.split()
     # 196 shingles of five words: each edit well inside the text changes five of them.
@@ -77,6 +101,13 @@ def test_the_pipeline_drops_near_copies_from_0_8_of_five_word_shingles_on(spark)
     assert ngram_join.keep_one_of_each(docs).count() == 3
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    long = spark.range(0, 12, 1, 1).selectExpr("id AS doc_id", "repeat('x', 1000000) AS text", "1 AS other")
+    rows = texts(long).mapInPandas(lambda batches: (pd.DataFrame({"n": [b.text.str.len().sum()]}) for b in batches), "n long").collect()
+    assert sum(r.n for r in rows) == 12_000_000
+    assert max(r.n for r in rows) <= BATCH_BYTES + 1_000_000
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert exact_dedup.exact_dedup(none).count() == 0

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tillroll.session import run_folder
 
 SALTS = 32
+#: Most bytes of texts that a task hands to Python at once.
+BATCH_BYTES = 4 << 20
 #: Bits, as a power of two, of the map that tells which rows need a join: 8 MB, however many keys there are.
 MAP_BITS = 26
 #: Bits of one piece of the map.
@@ -21,6 +23,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def texts(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of ``docs``, for Python functions over batches of rows.
+
+    Bounds the session's batches to ``BATCH_BYTES``, unless the session has a bound of its own: ten thousand long
+    documents in one batch would outgrow a task's memory.
+    """
+    conf, name = docs.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if conf.get(name, None) is None:
+        conf.set(name, str(BATCH_BYTES))
+    return docs.select("doc_id", "text")
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], spread: Column, how: str = "left") -> DataFrame:
     """Join ``rows`` to ``groups`` (one row per key) with every key spread over ``SALTS`` partitions.
 

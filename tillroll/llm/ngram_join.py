@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import components, join_groups, split_by_keys, stored
+from tillroll.llm.common import components, join_groups, split_by_keys, stored, texts
 from tillroll.sources.tables import load
 
 #: Words in a shingle, and the Jaccard similarity from which on two sets of shingles link, unless given.
@@ -223,7 +223,7 @@ def ngram_join(docs: DataFrame, length: int = SHINGLE, similarity: float = SIMIL
     link with nothing; a row without doc_id has no component of its own and takes that of equal texts.
     """
     factors = seed_factors(similarity)
-    sketches = stored(docs.select("doc_id", "text").mapInPandas(
+    sketches = stored(texts(docs).mapInPandas(
         lambda batches: _sketch(batches, length, factors), "doc_id long, n_shingles long, set_id long, seeds array<long>"
     ), "sketches")
     classes = sketches.where("set_id IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_id")
@@ -232,7 +232,7 @@ def ngram_join(docs: DataFrame, length: int = SHINGLE, similarity: float = SIMIL
     shared = seeded.groupBy("seed").agg(F.min("set_id").alias("region"), F.count("*").alias("times")).where("times > 1")
     members = stored(seeded.join(shared, "seed").select("region", "set_id", "n").distinct(), "members")
     wanted = classes.join(members.select("set_id").distinct(), "set_id", "left_semi").select("doc_id")
-    sets, _ = split_by_keys(docs.select("doc_id", "text"), wanted, ["doc_id"])
+    sets, _ = split_by_keys(texts(docs), wanted, ["doc_id"])
     sets = sets.select("text")
     sets = sets.mapInPandas(lambda batches: _sets(batches, length), "set_id long, items array<long>")
     links = region_links(members, stored(sets.dropDuplicates(["set_id"]), "sets"), similarity)

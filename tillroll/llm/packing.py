@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.bpe import SPLIT, byte_letters, default_vocabulary
+from tillroll.llm.common import texts
 from tillroll.sources.tables import load
 
 CAPACITIES = (1024, 2048, 4096, 8192)
@@ -41,7 +42,7 @@ def token_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
             counts = [len(encoding.encode(text or "", allowed_special="all")) for text in batch.text]
             yield pd.DataFrame({"doc_id": batch.doc_id.astype("Int64"), "n_tokens": counts})
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, n_tokens long")
+    return texts(docs).mapInPandas(run, "doc_id long, n_tokens long")
 
 
 def pack(lengths: Sequence[int], capacities: Sequence[int] = CAPACITIES, overhead: int = 64) -> list[tuple[int, int, int]]:

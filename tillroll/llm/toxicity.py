@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import stored
+from tillroll.llm.common import stored, texts
 from tillroll.sources.tables import load
 
 #: Terms that name a group of people; each is swapped for the next one in its row.
@@ -126,7 +126,7 @@ def score(docs: DataFrame, weights: dict[int, float]) -> DataFrame:
             logits = [base + sum(small[i] for i in {i for w in words_of(t) for i in hits(w)}) for t in batch.text]
             yield pd.DataFrame({"doc_id": batch.doc_id, "score": 1 / (1 + np.exp(-np.clip(logits, -30, 30)))})
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, score double")
+    return texts(docs).mapInPandas(run, "doc_id long, score double")
 
 
 def held_out(doc_id: str = "doc_id"):
