@@ -6,10 +6,11 @@ import json
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.llm.bpe import SPLIT, byte_letters, default_vocabulary
 from tillroll.llm.common import texts
@@ -30,19 +31,17 @@ def load_encoding(vocabulary: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("packing", pat_str=SPLIT.pattern, mergeable_ranks=ranks, special_tokens=special)
 
 
-def token_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """One row per document: ``doc_id`` and ``n_tokens``, the tokens of its whole text.
+def cut_documents(docs: pd.DataFrame, encoding: tiktoken.Encoding, top: int) -> pd.DataFrame:
+    """The pieces of at most ``top`` tokens of each whole text: ``doc_id``, ``piece``, ``start`` and ``length``.
 
-    Packing needs no ids, so a compiled encoder counts them.  It lives as long as its task.
+    Packing needs no ids, so a compiled encoder counts the tokens.
     """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = load_encoding(vocabulary)
-        for batch in batches:
-            counts = [len(encoding.encode(text or "", allowed_special="all")) for text in batch.text]
-            yield pd.DataFrame({"doc_id": batch.doc_id.astype("Int64"), "n_tokens": counts})
-
-    return texts(docs).mapInPandas(run, "doc_id long, n_tokens long")
+    tokens = np.array([len(encoding.encode(text or "", allowed_special="all")) for text in docs.text], dtype=int)
+    pieces = np.maximum(1, -(-tokens // top))
+    row = np.repeat(np.arange(len(docs)), pieces)
+    piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    length = np.minimum(tokens[row] - piece * top, top)
+    return pd.DataFrame({"doc_id": docs.doc_id.astype("Int64").array[row], "piece": piece, "start": piece * top, "length": length})
 
 
 def pack(lengths: Sequence[int], capacities: Sequence[int] = CAPACITIES, overhead: int = 64) -> list[tuple[int, int, int]]:
@@ -86,22 +85,14 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacities: Sequence[int] =
     A document without text gives one piece of length 0.  Each task packs its own pieces, so nothing is shuffled.
     """
     top = max(capacities)
-    tokens = F.col("n_tokens").cast("int")
-    starts = F.sequence(F.lit(0), F.greatest(tokens - 1, F.lit(0)), F.lit(top))
-    pieces = token_counts(docs, vocabulary).select("doc_id", tokens.alias("tokens"), F.posexplode(starts).alias("piece", "start"))
-    pieces = pieces.select(
-        F.spark_partition_id().alias("part"),
-        "doc_id",
-        "piece",
-        "start",
-        F.least(F.col("tokens") - F.col("start"), F.lit(top)).alias("length"),
-    )
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Counting and packing share one Python process, and the encoder ends with its task.
+        encoding = load_encoding(vocabulary)
         held: list[pd.DataFrame] = []
         window = 0
         for batch in batches:
-            held.append(batch)
+            held.append(cut_documents(batch, encoding, top))
             if sum(map(len, held)) >= WINDOW:
                 yield fill(pd.concat(held, ignore_index=True), window)
                 held, window = [], window + 1
@@ -110,10 +101,11 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacities: Sequence[int] =
 
     def fill(rows: pd.DataFrame, window: int) -> pd.DataFrame:
         bins = pd.DataFrame(pack(rows.length.tolist(), capacities), columns=["bin", "offset", "capacity"])
-        names = [f"{p}-{window}-{b}" for p, b in zip(rows.part, bins.bin)]
-        return rows.drop(columns="part").assign(bin_id=names, offset=bins.offset, capacity=bins.capacity)
+        part = TaskContext.get().partitionId()
+        names = [f"{part}-{window}-{b}" for b in bins.bin]
+        return rows.assign(bin_id=names, offset=bins.offset, capacity=bins.capacity)
 
-    return pieces.mapInPandas(run, "doc_id long, piece int, start int, length int, bin_id string, offset int, capacity int")
+    return texts(docs).mapInPandas(run, "doc_id long, piece int, start int, length int, bin_id string, offset int, capacity int")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
