@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tillroll.llm import bpe, cover_tree, exact_dedup, licenses, main_text, ngram_join, packing, perspectives, toxicity, url_filter
-from tillroll.llm.common import BATCH_BYTES, split_by_keys, texts
+from tillroll.llm.common import BATCH_BYTES, join_groups, split_by_keys, texts
 
 DOCS = "doc_id long, text string, _salt string"
 WORDS = " ".join(f"word{i}" for i in range(200))
@@ -68,6 +68,17 @@ def test_ngram_join_of_a_large_region_matches_all_pairs(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in got} == dict(enumerate(want))
 
 
+def test_joins_of_repeated_rows_are_shuffled(spark, capsys):
+    rows = spark.range(9).toDF("key")
+    join_groups(rows, rows.withColumn("size", F.lit(1)), ["key"], F.col("key")).explain()
+    classes = spark.createDataFrame([(1, 3, [5, 6]), (2, 4, [6, 7]), (3, 4, [8])], "set_id long, n long, seeds array<long>")
+    members = ngram_join.region_members(classes)
+    members.explain()
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin") == 2 and "Broadcast" not in plans
+    assert sorted(map(tuple, members.collect())) == [(1, 1, 3), (1, 2, 4)]
+
+
 def test_region_comparison_counts_rare_and_frequent_items_alike():
     rng = np.random.default_rng(3)
     bases = [rng.integers(0, 10**9, 60) for _ in range(12)]

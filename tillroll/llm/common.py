@@ -38,11 +38,14 @@ def texts(docs: DataFrame) -> DataFrame:
 def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], spread: Column, how: str = "left") -> DataFrame:
     """Join ``rows`` to ``groups`` (one row per key) with every key spread over ``SALTS`` partitions.
 
-    A key may hold a third of all rows; its rows are divided by the hash of ``spread``.
+    A key may hold a third of all rows; its rows are divided by the hash of ``spread``.  The join always shuffles: Spark
+    plans with the size of ``groups`` before its rows are repeated, and would send many times that through the driver.
     """
     salts = F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))
     salted = groups.withColumn("_salt", F.explode(salts))
-    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(SALTS))).join(salted, [*keys, "_salt"], how).drop("_salt")
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(SALTS))).join(
+        salted.hint("merge"), [*keys, "_salt"], how
+    ).drop("_salt")
 
 
 def split_by_keys(rows: DataFrame, few: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:

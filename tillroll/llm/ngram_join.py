@@ -186,7 +186,7 @@ def split_regions(members: DataFrame, similarity: float) -> tuple[DataFrame, Dat
     needed = F.ceil(F.col("over") / (2 * p)).cast("int")
     probes = placed.where(F.col("over") > 0).where(F.size("items") >= needed)
     probes = probes.select("region", F.explode(F.slice("items", F.lit(1), F.size("items") - needed + 1)).alias("item")).distinct()
-    meeting = placed.select("region", "set_id", F.explode("items").alias("item")).join(probes, ["region", "item"])
+    meeting = placed.select("region", "set_id", F.explode("items").alias("item")).join(probes.hint("merge"), ["region", "item"])
     meeting = meeting.select("region", "set_id", F.xxhash64("region", "item").alias("next"))
     shared = meeting.groupBy("next").agg(F.count("*").alias("times"), F.bit_xor(F.xxhash64("set_id")).alias("who")).where("times > 1")
     shared = shared.groupBy("times", "who").agg(F.min("next").alias("next")).select("next")
@@ -215,6 +215,16 @@ def region_links(members: DataFrame, sets: DataFrame, similarity: float) -> Data
     return links
 
 
+def region_members(classes: DataFrame) -> DataFrame:
+    """Members (region, set_id, n) of the regions: sets of ``classes`` (set_id, n, seeds) that share a seed meet in one.
+
+    A set has many seeds, which Spark leaves out of its estimate of their size; so the join is told to shuffle them.
+    """
+    seeded = classes.select("set_id", "n", F.explode("seeds").alias("seed"))
+    shared = seeded.groupBy("seed").agg(F.min("set_id").alias("region"), F.count("*").alias("times")).where("times > 1")
+    return seeded.join(shared.hint("merge"), "seed").select("region", "set_id", "n").distinct()
+
+
 def ngram_join(docs: DataFrame, length: int = SHINGLE, similarity: float = SIMILARITY) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest doc_id reachable by links.
 
@@ -228,9 +238,7 @@ def ngram_join(docs: DataFrame, length: int = SHINGLE, similarity: float = SIMIL
     ), "sketches")
     classes = sketches.where("set_id IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_id")
     classes = stored(classes.agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("seeds").alias("seeds"), F.count("*").alias("size")), "classes")
-    seeded = classes.select("set_id", "n", F.explode("seeds").alias("seed"))
-    shared = seeded.groupBy("seed").agg(F.min("set_id").alias("region"), F.count("*").alias("times")).where("times > 1")
-    members = stored(seeded.join(shared, "seed").select("region", "set_id", "n").distinct(), "members")
+    members = stored(region_members(classes), "members")
     wanted = classes.join(members.select("set_id").distinct(), "set_id", "left_semi").select("doc_id")
     sets, _ = split_by_keys(texts(docs), wanted, ["doc_id"])
     sets = sets.select("text")
