@@ -6,6 +6,7 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from tests.golden import golden_sales
+from tillroll.functions import wire
 from tillroll.operators import messages, versions
 from tillroll.schema import MESSAGE_SCHEMA
 
@@ -121,3 +122,13 @@ def test_renamed_and_moved_keys_fill_the_same_columns(spark):
     assert [(r.schema_version, r.sale_id, r.amount and str(r.amount), r.customer_name) for r in rows] == [
         (None, None, None, None), (1, 1, "2.50", "Ann"), (2, 2, "2.50", "Ann"), (3, 3, None, "Ann"), (3, 4, "0.01", None), (3, None, None, None),
     ]
+
+
+def test_an_object_is_told_by_its_ends_alone(spark, capsys):
+    objects = ["{}", " {a} ", "\n\x0b{x}\f\r\t", "{a}\n{b}"]
+    others = ["", " ", "{", "}", "}{", "{}x", "x{}", "\x1c{}", "{}\x00", "{}\x85", None]
+    texts = spark.createDataFrame([(t,) for t in objects + others], "text string")
+    told = texts.select("text", wire.is_object_text(F.col("text")).alias("is_object"))
+    told.explain()
+    assert "RLIKE" not in capsys.readouterr().out
+    assert [r.is_object for r in told.collect()] == [True] * len(objects) + [False] * len(others)

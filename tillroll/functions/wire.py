@@ -27,13 +27,17 @@ def payload_text(payload: Column) -> Column:
     return F.make_valid_utf8(payload.cast("string"))
 
 
-# Text that can hold exactly one JSON object: braces first and last, whitespace around.
-OBJECT_TEXT = r"^\s*\{[\s\S]*\}\s*\z"
+# White space that may surround a JSON object.
+SPACE = " \t\n\x0b\f\r"
 
 
 def is_object_text(text: Column) -> Column:
-    """Whether the text is shaped as one JSON object (no trailing content after it)."""
-    return F.coalesce(text.rlike(OBJECT_TEXT), F.lit(False))
+    """Whether the text is shaped as one JSON object: braces first and last, only white space around them.
+
+    Looks at both ends only; a pattern over the whole text took most of the time of decoding a message.
+    """
+    inner = F.btrim(text, F.lit(SPACE))
+    return F.coalesce(inner.startswith("{") & inner.endswith("}"), F.lit(False))
 
 
 def as_array(text: Column) -> Column:
