@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from tillroll.schema import MESSAGE_SCHEMA
 
+#: Bytes of a row group in segment files: tasks share a file by its row groups, so even one segment keeps many busy.
+ROW_GROUP = 8 * 1024**2
+
 
 def kafka_messages(df: DataFrame) -> DataFrame:
     """Kafka records renamed to the message columns."""
@@ -122,6 +125,7 @@ def land_partition_segments(messages: DataFrame, folder: str, records_per_partit
         .repartition("segment")
         .write.mode("append")
         .partitionBy("segment")
+        .option("parquet.block.size", str(ROW_GROUP))
         .parquet(folder)
     )
 
