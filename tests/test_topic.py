@@ -1,4 +1,4 @@
-"""Landing the topic: segments that many tasks can share."""
+"""Landing the topic: segments that many tasks can share, and steps that read the topic a fixed number of times."""
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,9 +16,30 @@ def _messages(spark, n):
     return spark.range(n).select(*[c.cast(f.dataType).alias(f.name) for c, f in zip(columns, MESSAGE_SCHEMA.fields)])
 
 
+def _counted(spark, df):
+    """``df`` and a counter of the rows read from it."""
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    return df.mapInPandas(count, df.schema), read
+
+
 @pytest.mark.parametrize("land", [topic.land_partition_segments])
 def test_tasks_can_share_a_segment(spark, land):
     folder = run_folder(spark, "test-row-groups").removeprefix("file:")
     land(_messages(spark, 200_000), folder, 200_000)
     files = [f.removeprefix("file://") for f in spark.read.parquet(folder).inputFiles()]
     assert all(pq.ParquetFile(f).num_row_groups > 1 for f in files)
+
+
+def test_steps_do_not_read_the_whole_topic_again(spark):
+    messages, read = _counted(spark, _messages(spark, 1000))
+    folder = run_folder(spark, "test-steps")
+    landed = [spark.read.parquet(folder).agg(F.count("*"), F.max("msg_offset")).first() for _ in topic.land_in_steps(messages, folder, 100)]
+    assert len(landed) == 10 and landed[-1][0] == 1000
+    assert all(count == newest + 1 for count, newest in landed)
+    assert read.value <= 3 * 1000

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.schema import MESSAGE_SCHEMA
+from tillroll.session import run_folder
 
 #: Bytes of a row group in segment files: tasks share a file by its row groups, so even one segment keeps many busy.
 ROW_GROUP = 8 * 1024**2
@@ -88,21 +89,20 @@ def land_in_steps(messages: DataFrame, folder: str, records: int) -> Iterator[in
 
     Work off what has landed before taking the next step: the stream then meets the records in arrival order, while
     every step is written by many tasks.  Steps end at quantiles of the arrival time, so records that arrived together
-    stay together.
+    stay together.  The records are first stored by step, so each step reads its own records only.
     """
     arrived = F.unix_micros("arrived_at")
     steps = max(1, -(-messages.count() // records))
     shares = [i / steps for i in range(1, steps)]
     ends = messages.agg(F.percentile_approx(arrived, shares, 100 * steps)).first()[0] if shares else []
-    bounds = [None, *sorted(set(ends or [])), None]
-    for i, (after, until) in enumerate(zip(bounds, bounds[1:])):
-        step = messages.select(*MESSAGE_SCHEMA.fieldNames())
-        if after is not None:
-            step = step.where(F.col("arrived_at") > F.timestamp_micros(F.lit(after)))
-        if until is not None:
-            step = step.where(F.col("arrived_at") <= F.timestamp_micros(F.lit(until)))
-        step.write.mode("append").parquet(folder)
-        yield i
+    ends = F.array(*map(F.lit, sorted(set(ends or [])))).cast("array<long>")
+    by_step = run_folder(messages.sparkSession, "topic-steps")
+    numbered = messages.select(*MESSAGE_SCHEMA.fieldNames(), F.size(F.filter(ends, lambda end: end < arrived)).alias("step"))
+    numbered.write.partitionBy("step").parquet(by_step)
+    stored = messages.sparkSession.read.schema(numbered.schema).parquet(by_step)
+    for (step,) in sorted(stored.select("step").distinct().collect()):
+        stored.where(F.col("step") == step).drop("step").write.mode("append").parquet(folder)
+        yield step
 
 
 def land_partition_segments(messages: DataFrame, folder: str, records_per_partition: int) -> None:
