@@ -1,10 +1,13 @@
 """Landing the topic: segments that many tasks can share, and steps that read the topic a fixed number of times."""
 
+import datetime as dt
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.schema import MESSAGE_SCHEMA
+from tillroll.plans import jobs
+from tillroll.schema import MESSAGE_SCHEMA, SALES_SCHEMA
 from tillroll.session import run_folder
 from tillroll.sources import topic
 
@@ -43,3 +46,10 @@ def test_steps_do_not_read_the_whole_topic_again(spark):
     assert len(landed) == 10 and landed[-1][0] == 1000
     assert all(count == newest + 1 for count, newest in landed)
     assert read.value <= 3 * 1000
+
+
+def test_replay_decodes_messages_once(spark):
+    messages, read = _counted(spark, _messages(spark, 1000))
+    rebuilt = jobs.replay_days(spark, spark.createDataFrame([], SALES_SCHEMA), messages, ["2026-10-03"], run_folder(spark, "test-replay"), dt.datetime(2026, 12, 1))
+    assert rebuilt.count() == 1000
+    assert read.value == 1000

@@ -138,10 +138,11 @@ def replay_days(
 
     Rows of other days are copied unchanged; rows of the chosen days are
     decoded from the messages, all stamped with one replay time.  The
-    original table is left as it is.
+    original table is left as it is.  Messages are decoded once, into a stored
+    table, since writing by day reads its input twice.
     """
-    stamp = replay_time or _utc_now()
-    rebuilt = upkeep.outside_days(sales, days).unionByName(upkeep.replayed_days(messages, days, stamp))
+    replayed = tables.staged(upkeep.replayed_days(messages, days, replay_time or _utc_now()), "replayed-days")
+    rebuilt = upkeep.outside_days(sales, days).unionByName(replayed)
     tables.write_sales_by_day(rebuilt, out_path)
     return tables.read_partitioned_sales(spark, out_path)
 
