@@ -31,7 +31,7 @@ def _counted(spark, df):
     return df.mapInPandas(count, df.schema), read
 
 
-@pytest.mark.parametrize("land", [topic.land_partition_segments])
+@pytest.mark.parametrize("land", [topic.land_messages, topic.land_partition_segments])
 def test_tasks_can_share_a_segment(spark, land):
     folder = run_folder(spark, "test-row-groups").removeprefix("file:")
     land(_messages(spark, 200_000), folder, 200_000)
