@@ -187,6 +187,12 @@ def test_bpe_equals_tokenizers():
         assert b"".join(w[2] for w in words).decode() == text
 
 
+def test_a_process_builds_a_vocabulary_once():
+    first = bpe.automaton(bpe.default_vocabulary())
+    assert list(first.encode("a token"))
+    assert bpe.automaton(bpe.default_vocabulary()) is first and first.words
+
+
 def test_main_text():
     page = (
         "<html><head><title>t</title></head><body><nav><a>Menu</a></nav><div class='ad'>Buy, now!</div><article><h1>Head</h1>"

@@ -6,6 +6,7 @@ import hashlib
 import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 import regex
@@ -79,19 +80,27 @@ class Automaton:
                 state, now = last, copied - 1
 
     def encode_word(self, word: bytes) -> list[int]:
-        """Tokens of one word: each prefix has one correct path, found by one transition from a shorter prefix's."""
-        last = [-1] * (len(word) + 1)
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = self.ids.get(word[start:end])
-                if token is not None and (not start or self.allows(last[start], token)):
-                    last[end] = token
+        """Tokens of one word: always the longest that the state allows, with a step back where no arc leads on.
+
+        Each prefix has only one correct path, so a position that led nowhere is never tried again.
+        """
+        found, starts, closed = [], [], set()
+        at, end = 0, min(len(word), self.longest)
+        while at < len(word):
+            while end > at:
+                token = self.ids.get(word[at:end])
+                if token is not None and end not in closed and (not found or self.allows(found[-1], token)):
                     break
-        found, end = [], len(word)
-        while end:
-            found.append(last[end])
-            end -= len(self.labels[last[end]])
-        return found[::-1]
+                end -= 1
+            if end > at:
+                found.append(token)
+                starts.append(at)
+                at, end = end, min(len(word), end + self.longest)
+            else:
+                closed.add(at)
+                found.pop()
+                at, end = starts.pop(), at - 1
+        return found
 
     def encode(self, text: str) -> Iterator[tuple[str, int, bytes]]:
         """For each word of ``text``: its ids joined by commas, their number, and the labels of its arcs."""
@@ -111,6 +120,16 @@ class Automaton:
                 yield known
 
 
+def automaton(path: str) -> Automaton:
+    """The automaton of a vocabulary file; a process builds it once, and later tasks there find its words encoded."""
+    return _automaton(path, os.stat(path).st_mtime_ns)
+
+
+@lru_cache(maxsize=1)
+def _automaton(path: str, _changed: int) -> Automaton:
+    return Automaton(path)
+
+
 def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     """One row per document: ``doc_id``, ``n_tokens`` and digests of its ids and of the text decoded from them.
 
@@ -118,11 +137,11 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        automaton = Automaton(vocabulary)
+        encode = automaton(vocabulary).encode
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.doc_id, batch.text):
-                words = list(automaton.encode(text or ""))
+                words = list(encode(text or ""))
                 ids = ",".join([w[0] for w in words]).encode()
                 decoded = b"".join([w[2] for w in words]).decode("utf-8", "replace").encode()
                 rows.append((doc_id, sum([w[1] for w in words]), hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest()))
