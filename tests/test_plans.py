@@ -4,8 +4,9 @@ import os
 
 import pytest
 
-from tillroll.operators import reports
+from tillroll.operators import reports, upkeep
 from tillroll.plans import reports as report_jobs
+from tillroll.schema import SALES_COLUMNS
 from tillroll.session import run_folder
 from tillroll.sources import tables
 
@@ -14,6 +15,16 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _shuffled(df):
+    """Column types of the rows that each shuffle of the plan moves."""
+
+    def walk(node):
+        found = [node.schema().simpleString()] if node.nodeName() == "Exchange" else []
+        return found + [x for i in range(node.children().size()) for x in walk(node.children().apply(i))]
+
+    return walk(df._jdf.queryExecution().executedPlan().initialPlan())
+
+
 @pytest.fixture(scope="module")
 def folder(data_dir):
     return os.path.join(data_dir, "sf0.01")
@@ -36,6 +47,11 @@ def test_scans_read_only_needed_columns(spark, folder):
     assert "ReadSchema: struct<amount:decimal(18,2),category:string>" in plan
 
 
+def test_deduplication_shuffles_each_column_once(spark, folder):
+    (moved,) = _shuffled(upkeep.dedup_sales(tables.load_sales(spark, folder)))
+    assert all(moved.count(f"{c}:") == 1 for c in SALES_COLUMNS)
+
+
 @pytest.mark.parametrize("job", [report_jobs.customer_day_summary, report_jobs.kpis, report_jobs.hourly_revenue, report_jobs.distinct_counts])
 def test_no_python_evaluation(spark, folder, job):
     plan = _plan(job(spark, folder))

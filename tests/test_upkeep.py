@@ -119,6 +119,15 @@ def test_dedup_keeps_first_ingested_copy(spark):
     assert deduped.where("quantity = 9").count() == 0
 
 
+def test_dedup_tells_copies_of_one_moment_apart(spark):
+    sale = golden_sales(spark).where("sale_id = 1")
+    unnamed = sale.withColumn("customer_name", F.lit(None).cast("string"))
+    unknown = unnamed.withColumn("customer_id", F.lit(None).cast("bigint")).withColumn("country", F.lit("zz"))
+    kept = upkeep_ops.dedup_sales(sale.unionByName(unnamed).unionByName(unknown).unionByName(unknown))
+    assert _multiset(kept) == _multiset(unknown)
+    assert upkeep_ops.dedup_sales(sale.limit(0)).count() == 0
+
+
 def test_sales_as_of_is_monotone(spark, folder):
     early = upkeep.sales_as_of(spark, folder, "2026-10-01T00:00:00Z")
     late = upkeep.sales_as_of(spark, folder, "2026-11-01T00:00:00Z")

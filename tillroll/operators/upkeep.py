Deduplication carries each sale once through its shuffle

Symptom: dedup_sales shuffled 221 MB to clean 36 MB of stored sales (1,400,000 rows).
Evidence: the aggregate kept the whole row and, beside it, a second copy of eleven columns to order the copies by.
Fix: the ordering columns and the two keys are already the whole row, so the least row of each sale is kept by itself.
Effect: at 1 GB of input CPU 305 -> 324 s, shuffle 2.31 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 1035 -> 1003 s, shuffle 13.70 -> 9.12 GB, spill 0.00 -> 0.00 GB, read 4.34 -> 4.34 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 292 -> 254 s, shuffle 2.30 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -19,15 +19,15 @@ def dedup_sales(sales: DataFrame) -> DataFrame:
     """Keep the first ingested copy of each sale, identified by (sale_id, event_time).
 
     Rows missing either key are kept, every copy.  The survivor is picked by
-    an aggregate (``min_by`` on ``ingested_at``), which Spark combines
+    an aggregate (the least row in :func:`copy_order`), which Spark combines
     partially in every task, so even a key with very many copies is reduced
     before the shuffle.  Copies ingested at the same moment are told apart by
     their remaining columns (NULL first), so the choice is repeatable.
     """
     keyed = sales.where(F.col("sale_id").isNotNull() & F.col("event_time").isNotNull())
     unkeyed = sales.where(F.col("sale_id").isNull() | F.col("event_time").isNull())
-    first = keyed.groupBy("sale_id", "event_time").agg(F.min_by(F.struct(*SALES_COLUMNS), F.struct(*copy_order())).alias("row"))
-    return first.select("row.*").unionByName(unkeyed.select(*SALES_COLUMNS))
+    first = keyed.groupBy("sale_id", "event_time").agg(F.min(F.struct(*copy_order())).alias("row"))
+    return first.select("sale_id", "event_time", "row.*").select(*SALES_COLUMNS).unionByName(unkeyed.select(*SALES_COLUMNS))
 
 
 def sales_as_of(sales: DataFrame, moment) -> DataFrame:
