@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.golden import golden_sales
-from tillroll.operators import messages, reports
+from tillroll.operators import messages, reports, summaries
 from tillroll.operators import upkeep as upkeep_ops
 from tillroll.plans import jobs, upkeep
 from tillroll.plans.reports import EmptySalesError, non_null_spend
@@ -148,6 +148,38 @@ def test_summary_refresh_is_consistent_and_repeatable(spark, folder):
     assert _multiset(again.drop("processed_at")) == rows
 
 
+def test_storing_customer_days_computes_them_once(spark, folder):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(rows):
+        for row in rows:
+            seen.add(1)
+            yield row
+
+    days = summaries.customer_day_summary(tables.load_sales(spark, folder))
+    out = run_folder(spark, "test-customer-days")
+    jobs.write_customer_days(spark.createDataFrame(days.rdd.mapPartitions(counted), days.schema), out)
+    stored = jobs.read_customer_days(spark, out)
+    assert _multiset(stored) == _multiset(days)
+    assert seen.value == stored.count()
+    files = stored.select("sale_date", F.input_file_name().alias("file")).distinct()
+    assert files.groupBy("sale_date").count().where("count > 1").count() == 0
+
+
+def test_touched_days_are_replaced_unknown_day_included(spark):
+    sales = golden_sales(spark)
+    undated = sales.withColumn("sale_date", F.lit(None).cast("date"))
+    unnamed = sales.withColumn("customer_id", F.lit(None).cast("bigint")).withColumn("country", F.lit(None).cast("string"))
+    every = sales.unionByName(sales).unionByName(undated).unionByName(unnamed)
+    out = run_folder(spark, "test-touched-days")
+    jobs.refresh_touched_days(every, every.limit(0), out)
+    assert not tables.table_exists(spark, out)
+    jobs.refresh_touched_days(sales, sales, out)
+    for _ in range(2):
+        jobs.refresh_touched_days(every, every, out)
+        assert _multiset(jobs.read_customer_days(spark, out)) == _multiset(summaries.customer_day_summary(every))
+
+
 def test_validation_routes_messages(spark, folder):
     msgs = tables.load(spark, folder, "sale_messages")
     run = run_folder(spark, "test-route")

@@ -73,12 +73,13 @@ def write_customer_days(customer_days: DataFrame, table_path: str) -> None:
 
 
 def _clustered_by_day(customer_days: DataFrame) -> DataFrame:
-    """Range-partition customer-days on (day, customer) so each writer task covers few days.
+    """Gather each day's rows in one task, so that a day is written to one file instead of one per task.
 
-    A day's rows then land in one or a few files instead of one file per
-    task, and a day with very many customers is still split across tasks.
+    Rebalancing lets adaptive execution join small days and split a day with
+    very many customers over several tasks by the sizes it has just shuffled,
+    so the summary is not computed once more to sample it for ranges.
     """
-    return customer_days.repartitionByRange(F.col("sale_date"), F.col("customer_id"))
+    return customer_days.hint("rebalance", "sale_date")
 
 
 def compact(spark: SparkSession, sales: DataFrame, out_path: str, target_rows: int = 1_000_000) -> DataFrame:
