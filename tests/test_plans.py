@@ -52,6 +52,11 @@ def test_deduplication_shuffles_each_column_once(spark, folder):
     assert all(moved.count(f"{c}:") == 1 for c in SALES_COLUMNS)
 
 
+def test_customer_days_shuffle_no_wide_decimals(spark, folder):
+    moved = _shuffled(report_jobs.customer_day_summary(spark, folder))
+    assert moved and not any("decimal(28,2)" in x for x in moved)
+
+
 @pytest.mark.parametrize("job", [report_jobs.customer_day_summary, report_jobs.kpis, report_jobs.hourly_revenue, report_jobs.distinct_counts])
 def test_no_python_evaluation(spark, folder, job):
     plan = _plan(job(spark, folder))

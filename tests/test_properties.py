@@ -9,6 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import money_sum
 from tillroll.operators import messages, summaries
 from tillroll.schema import SALES_SCHEMA
 
@@ -84,6 +85,19 @@ def test_revenue_agrees_across_summaries(spark, rows):
         assert df.agg(F.sum(col)).first()[0] == total
 
 
+LARGEST = 10**18 - 1
+
+
+@SETTINGS
+@given(cents=st.lists(st.one_of(st.none(), st.integers(-LARGEST, LARGEST), st.sampled_from([-LARGEST, LARGEST])), max_size=40))
+def test_money_sums_are_exact(spark, cents):
+    amounts = spark.createDataFrame([(None if c is None else Decimal(c).scaleb(-2),) for c in cents], "amount decimal(18,2)")
+    summed = amounts.agg(money_sum(F.col("amount")).alias("spend"), F.sum("amount").alias("plain"))
+    assert [t for _, t in summed.dtypes] == ["decimal(28,2)"] * 2
+    known = [c for c in cents if c is not None]
+    assert tuple(summed.first()) == (Decimal(sum(known)).scaleb(-2) if known else None,) * 2
+
+
 FREE_TEXT = st.one_of(st.none(), st.text(st.characters(blacklist_categories=["Cs"]), max_size=30))
 
 

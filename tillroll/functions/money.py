@@ -10,7 +10,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.schema import MONEY
+from tillroll.schema import MONEY, MONEY_SUM
+
+# Cents are summed in two parts, multiples of this and the rest, so neither sum can leave a 64-bit integer.
+PART = 10**9
+
+
+def money_sum(amount: Column) -> Column:
+    """Exact sum of ``decimal(18,2)`` amounts, NULL when none is known: the same as ``sum``, for less memory and shuffle.
+
+    ``sum`` keeps a decimal of 28 digits per group, which a task stores and
+    shuffles at variable length; two integers take half of that.
+    """
+    cents = (amount * 100).cast("bigint")
+    parts = F.sum(F.call_function("div", cents, F.lit(PART))).cast("decimal(19,0)")
+    return ((parts * PART + F.sum(cents % PART)) / 100).cast(MONEY_SUM)
 
 
 def rounded_mean(total: Column, n: Column) -> Column:

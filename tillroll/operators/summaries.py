@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import rounded_mean
+from tillroll.functions.money import money_sum, rounded_mean
 from tillroll.functions.tiers import (
     LOYAL_PURCHASES,
     PREMIUM_SPEND,
@@ -26,12 +26,15 @@ SKETCH_SIZE = 16
 
 
 def _basket_measures() -> list[Column]:
-    """Measures shared by the customer-day and lifetime summaries."""
+    """Measures shared by the customer-day and lifetime summaries.
+
+    Small numbers stand first and amounts side by side: like values next to each other compress best in a shuffle.
+    """
     return [
         F.sum("quantity").cast("bigint").alias("units"),
-        F.sum("amount").alias("spend"),
         F.count(F.lit(1)).alias("purchases"),
         F.count("amount").alias("_priced"),
+        money_sum(F.col("amount")).alias("spend"),
         F.min("amount").alias("min_amount"),
         F.max("amount").alias("max_amount"),
         F.count_distinct("product_id").alias("products"),
